@@ -469,3 +469,14 @@ def approx_distance_quintile_rates(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_by_month(spark: SparkSession, root: str) -> DataFrame:
     return profiling.approx_distinct_by_month(clean_table(spark, root))
 
+
+
+def generate_synthetic_orders(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Synthetic orders as large as the given tables: as many orders as raw order
+    records, customers as the customer dimension and products as the product dimension."""
+    from ..operators.synthetic import generate_orders
+    n_orders = tables.raw_orders(spark, root).count()
+    n_customers = tables.shoppers(spark, root).count()
+    n_products = tables.products(spark, root).count()
+    _, _, generated = generate_orders(spark, n_orders, n_customers, n_products, seed)
+    return generated

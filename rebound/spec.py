@@ -156,7 +156,8 @@ class BoostedTreeParams:
     step_size: float = 0.05
     subsampling_rate: float = 0.85
     feature_subset: str = "0.85"
-    min_instances_per_node: int = 3
+    # XGBoost stops splitting below a hessian sum of 3; at p near 0.2 that is about 15 rows.
+    min_instances_per_node: int = 15
     seed: int = 42
 
 
