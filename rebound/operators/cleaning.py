@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import spec
 from ..functions import (half_even, nan_aware, nan_to_null, parse_order_date, return_rate,
                          right_closed_bucket, to_double, weekday_monday0)
-from .ranking import exact_quantiles, long_values
+from ..session import materialize
+from .ranking import quantiles_from_counts
 
 CLEAN_COLUMNS = spec.ORDER_COLUMNS
 
@@ -57,40 +59,54 @@ def drop_incomplete(df: DataFrame, required=spec.REQUIRED_COLUMNS) -> DataFrame:
     return df.where(cond)
 
 
-def median_table(df: DataFrame, numeric=spec.NUMERIC_FEATURES) -> DataFrame:
+def value_counts(df: DataFrame, numeric=spec.NUMERIC_FEATURES, categorical=spec.CATEGORICAL_FEATURES) -> DataFrame:
+    """(column_name, num, text, n): row counts per distinct value of every listed column.
+
+    One scan and one shuffle of distinct (column, value) pairs serve the
+    medians, the modes and the NULL counts; map-side combining keeps the
+    shuffle proportional to distinct values, not rows.  NULL (and NaN)
+    values are counted too, as a row with both value fields NULL.
+    """
+    items = [F.struct(F.lit(c).alias("column_name"), nan_to_null(F.col(c).cast("double")).alias("num"),
+                      F.lit(None).cast("string").alias("text")) for c in numeric if c in df.columns]
+    items += [F.struct(F.lit(c).alias("column_name"), F.lit(None).cast("double").alias("num"),
+                       F.col(c).alias("text")) for c in categorical if c in df.columns]
+    return df.select(F.inline(F.array(*items))).groupBy("column_name", "num", "text") \
+        .agg(F.count(F.lit(1)).alias("n"))
+
+
+def _listed(spark, names):
+    return spark.createDataFrame([(c, i) for i, c in enumerate(names)], "column_name string, _pos int")
+
+
+def median_table(df: DataFrame, numeric=spec.NUMERIC_FEATURES, counts: DataFrame | None = None) -> DataFrame:
     """(column_name, median, filled): exact interpolated median of non-null values and
     the NULL (or NaN) count per numeric column; an all-NULL column has a NULL median."""
     numeric = [c for c in numeric if c in df.columns]
-    spark = df.sparkSession
-    med = exact_quantiles(long_values(df, numeric), ["column_name"], [0.5]) \
+    counts = counts if counts is not None else materialize(value_counts(df, numeric, ()))
+    mine = counts.where(F.col("column_name").isin(*numeric))
+    med = quantiles_from_counts(mine.where(F.col("num").isNotNull()), ["column_name"], [0.5], "num", "n") \
         .select("column_name", F.col("quantile").alias("median"))
-    nulls = df.agg(*[F.count_if(nan_to_null(F.col(c).cast("double")).isNull()).alias(c) for c in numeric])
-    filled = nulls.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("nulls")) for c in numeric])))
-    names = spark.createDataFrame([(c, i) for i, c in enumerate(numeric)], "column_name string, _pos int")
-    return (names.join(med, "column_name", "left").join(filled, "column_name", "left")
+    nulls = mine.where(F.col("num").isNull()).groupBy("column_name").agg(F.sum("n").alias("nulls"))
+    return (_listed(df.sparkSession, numeric).join(med, "column_name", "left").join(nulls, "column_name", "left")
             .select("column_name", "median",
-                    F.when(F.col("median").isNull(), F.lit(0)).otherwise(F.col("nulls"))
+                    F.when(F.col("median").isNull(), F.lit(0)).otherwise(F.coalesce("nulls", F.lit(0)))
                     .cast("bigint").alias("filled"), "_pos")
             .orderBy("_pos").drop("_pos"))
 
 
-def mode_table(df: DataFrame, categorical=spec.CATEGORICAL_FEATURES) -> DataFrame:
+def mode_table(df: DataFrame, categorical=spec.CATEGORICAL_FEATURES, counts: DataFrame | None = None) -> DataFrame:
     """(column_name, mode, filled): most frequent non-null text, smallest on ties."""
     categorical = [c for c in categorical if c in df.columns]
-    spark = df.sparkSession
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in categorical])
-    counts = (df.select(F.inline(pairs)).where(F.col("value").isNotNull())
-              .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
-    modes = counts.groupBy("column_name").agg(
-        F.min(F.struct((-F.col("n")).alias("neg"), F.col("value").alias("value")))["value"].alias("mode"))
-    nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in categorical])
-    filled = nulls.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("nulls")) for c in categorical])))
-    names = spark.createDataFrame([(c, i) for i, c in enumerate(categorical)], "column_name string, _pos int")
-    return (names.join(modes, "column_name", "left").join(filled, "column_name", "left")
+    counts = counts if counts is not None else materialize(value_counts(df, (), categorical))
+    mine = counts.where(F.col("column_name").isin(*categorical))
+    modes = mine.where(F.col("text").isNotNull()).groupBy("column_name").agg(
+        F.min(F.struct((-F.col("n")).alias("neg"), F.col("text").alias("value")))["value"].alias("mode"))
+    nulls = mine.where(F.col("text").isNull()).groupBy("column_name").agg(F.sum("n").alias("nulls"))
+    return (_listed(df.sparkSession, categorical).join(modes, "column_name", "left")
+            .join(nulls, "column_name", "left")
             .select("column_name", "mode",
-                    F.when(F.col("mode").isNull(), F.lit(0)).otherwise(F.col("nulls"))
+                    F.when(F.col("mode").isNull(), F.lit(0)).otherwise(F.coalesce("nulls", F.lit(0)))
                     .cast("bigint").alias("filled"), "_pos")
             .orderBy("_pos").drop("_pos"))
 
@@ -115,8 +131,13 @@ class Imputation:
 
 def fit_imputation(df: DataFrame, numeric=spec.NUMERIC_FEATURES,
                    categorical=spec.CATEGORICAL_FEATURES) -> Imputation:
-    med = {r["column_name"]: r["median"] for r in median_table(df, numeric).collect()}
-    mod = {r["column_name"]: r["mode"] for r in mode_table(df, categorical).collect()}
+    """Medians and modes from one shared table of value counts (kept while fitting)."""
+    counts = value_counts(df, numeric, categorical).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        med = {r["column_name"]: r["median"] for r in median_table(df, numeric, counts).collect()}
+        mod = {r["column_name"]: r["mode"] for r in mode_table(df, categorical, counts).collect()}
+    finally:
+        counts.unpersist()
     return Imputation(med, mod)
 
 

@@ -65,21 +65,30 @@ def exact_quantiles(long_df: DataFrame, parts, probs, value: str = "value",
     """
     parts = list(parts)
     counts = long_df.groupBy(*parts, value).agg(F.count(F.lit(1)).alias("_w"))
+    return quantiles_from_counts(counts, parts, probs, value, "_w", ranges)
+
+
+def quantiles_from_counts(counts: DataFrame, parts, probs, value: str = "value", weight: str = "_w",
+                          ranges: int = DEFAULT_RANGES) -> DataFrame:
+    """Quantiles from one row per distinct (parts, value) with its row count ``weight``."""
+    parts = list(parts)
+    counts = counts.select(*parts, value, F.col(weight).alias("_w"))
     cum = cumulate(counts, parts, value, ["_w"], ranges)
     sizes = counts.groupBy(*parts).agg(F.sum("_w").alias("n"))
     prob_df = sizes.withColumn("prob", F.explode(F.array(*[F.lit(float(p)) for p in probs]))) \
         .withColumn("_h", (F.col("n") - 1) * F.col("prob")) \
         .withColumn("_k_lo", F.floor("_h")).withColumn("_k_hi", F.ceil("_h"))
-
-    def order_stat(k: str, alias: str) -> DataFrame:
-        t = prob_df.select(*parts, "prob", F.col(k).alias("_k"))
-        j = cum.join(F.broadcast(t), parts, "inner").where(
-            (F.col("_w_before") <= F.col("_k")) & (F.col("_k") < F.col("_w_before") + F.col("_w")))
-        return j.select(*parts, "prob", F.col(value).alias(alias))
-
-    lo = order_stat("_k_lo", "_v_lo")
-    hi = order_stat("_k_hi", "_v_hi")
-    res = prob_df.join(lo, parts + ["prob"]).join(hi, parts + ["prob"])
+    # Both neighbouring order statistics in one pass over the cumulated rows.
+    targets = prob_df.select(*parts, "prob", F.explode(F.array(
+        F.struct(F.lit("lo").alias("side"), F.col("_k_lo").alias("_k")),
+        F.struct(F.lit("hi").alias("side"), F.col("_k_hi").alias("_k")))).alias("_t")) \
+        .select(*parts, "prob", "_t.side", "_t._k")
+    hits = cum.join(F.broadcast(targets), parts, "inner").where(
+        (F.col("_w_before") <= F.col("_k")) & (F.col("_k") < F.col("_w_before") + F.col("_w")))
+    pivot = hits.groupBy(*parts, "prob").agg(
+        F.max(F.when(F.col("side") == "lo", F.col(value))).alias("_v_lo"),
+        F.max(F.when(F.col("side") == "hi", F.col(value))).alias("_v_hi"))
+    res = prob_df.join(pivot, parts + ["prob"])
     frac = F.col("_h") - F.col("_k_lo")
     return res.select(*parts, "prob",
                       (F.col("_v_lo") + frac * (F.col("_v_hi") - F.col("_v_lo"))).alias("quantile"),
