@@ -44,14 +44,30 @@ class Term:
         return (src.cast("double") - F.lit(self.center)) / F.lit(self.scale)
 
     def background_encoded(self) -> float:
-        """The background mean on the encoded scale."""
+        """The background mean on the encoded scale.
+
+        A term without a recorded background mean is measured from its
+        reference point (0 on the encoded scale); base value and
+        contributions stay additive either way.
+        """
         if self.background_mean is None:
             return 0.0
         if self.is_level:
             return self.background_mean
+        if self.center is None or not self.scale:
+            return 0.0
         return (self.background_mean - self.center) / self.scale
 
 
+def _source_of(term: str, level: str | None) -> str:
+    """Source column of a term whose source is not recorded: a numeric term is named
+    after its column, a level term is '<column>_<level>'."""
+    if level is None:
+        return term
+    suffix = "_" + level
+    return term[: -len(suffix)] if term.endswith(suffix) else term
+
+
 def _clean(v):
     return None if v is None or (isinstance(v, float) and math.isnan(v)) else v
 
@@ -77,8 +93,10 @@ class Scorecard:
             if r["term"] == INTERCEPT:
                 intercept = float(r["coefficient"])
                 continue
-            terms.append(Term(r["term"], r["source_feature"], _clean(r["level"]), _clean(r["center"]),
-                              _clean(r["scale"]), float(r["coefficient"]), _clean(r["background_mean"])))
+            level = _clean(r["level"])
+            terms.append(Term(r["term"], r["source_feature"] or _source_of(r["term"], level), level,
+                              _clean(r["center"]), _clean(r["scale"]), float(r["coefficient"]),
+                              _clean(r["background_mean"])))
         order = {r["term"]: i for i, r in enumerate(rows)}
         terms.sort(key=lambda t: order[t.term])
         return Scorecard(model, intercept, tuple(terms))

@@ -174,8 +174,8 @@ def explain_orders_linear(spark: SparkSession, root: str) -> DataFrame:
 
 
 EXPLAIN_ORDERS_LINEAR_SQL = DECIDED_SQL.rstrip() + """,
-base AS (SELECT (SELECT b FROM icpt) + sum(coefficient * CASE WHEN level IS NOT NULL THEN background_mean
-                 ELSE (background_mean - center) / scale END) AS base_log_odds FROM terms),
+base AS (SELECT (SELECT b FROM icpt) + sum(coefficient * COALESCE(CASE WHEN level IS NOT NULL THEN background_mean
+                 ELSE (background_mean - center) / NULLIF(scale, 0) END, 0.0e0)) AS base_log_odds FROM terms),
 c AS (SELECT order_id, term, source_feature, feature_value, coefficient * (x - bg) AS contribution FROM contrib)
 SELECT order_id, term, source_feature, feature_value, contribution,
   CASE WHEN contribution > 0 THEN 'increases_risk' ELSE 'reduces_risk' END AS direction,
@@ -208,8 +208,8 @@ def riskiest_explained_order(spark: SparkSession, root: str) -> DataFrame:
 
 
 RISKIEST_EXPLAINED_ORDER_SQL = DECIDED_SQL + """
-SELECT order_id, return_probability, recommended_action FROM decided WHERE return_probability IS NOT NULL
-ORDER BY return_probability DESC, order_id LIMIT 1
+SELECT order_id, return_probability, recommended_action FROM decided
+ORDER BY return_probability DESC NULLS LAST, order_id LIMIT 1
 """
 
 

@@ -119,15 +119,19 @@ def _feature_text():
 def scored_cte(model: str = "logistic_regression", source: str = "features") -> str:
     """Margin and probability of every row of ``source`` under a frozen model."""
     return f"""
-terms AS (SELECT * FROM risk_model WHERE model = '{model}' AND term <> '(intercept)'),
+terms AS (
+  SELECT DISTINCT * REPLACE (COALESCE(source_feature, CASE WHEN level IS NULL THEN term
+                             ELSE left(term, length(term) - length(level) - 1) END) AS source_feature)
+  FROM risk_model WHERE model = '{model}' AND term <> '(intercept)'
+),
 icpt AS (SELECT any_value(coefficient) AS b FROM risk_model WHERE model = '{model}' AND term = '(intercept)'),
 contrib AS (
   SELECT f.order_id, t.term, t.source_feature, t.coefficient,
     CASE WHEN t.level IS NOT NULL
          THEN CASE WHEN {_feature_value('cat')} = t.level THEN 1.0 ELSE 0.0 END
          ELSE ({_feature_value('num')} - t.center) / t.scale END AS x,
-    CASE WHEN t.level IS NOT NULL THEN t.background_mean
-         ELSE (t.background_mean - t.center) / t.scale END AS bg,
+    COALESCE(CASE WHEN t.level IS NOT NULL THEN t.background_mean
+         ELSE (t.background_mean - t.center) / NULLIF(t.scale, 0) END, 0.0e0) AS bg,
     CASE WHEN t.level IS NOT NULL THEN {_feature_value('cat')}
          ELSE {_feature_text()} END AS feature_value
   FROM {source} f, terms t
