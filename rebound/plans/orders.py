@@ -9,6 +9,7 @@ from .. import spec
 from ..functions import half_even, return_rate, weekday_monday0
 from ..operators import cleaning, features, profiling, quality
 from ..operators.decisions import seeded_sample
+from ..session import new_run_dir
 from ..sources import tables
 from . import order_sql as q
 from .common import clean_table, feature_table
@@ -304,12 +305,24 @@ def inject_missing_values(spark: SparkSession, root: str, seed: int = 42,
 
 
 def load_orders_with_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Raw orders read with their declared schema (the Parquet table; CSV shares the reader rules)."""
-    from ..sources.files import read_orders_parquet
-    return read_orders_parquet(spark, f"{root.rstrip('/')}/shop_orders.parquet")
+    """Raw orders through a headed CSV copy, read back with the declared raw schema.
+
+    The Parquet table is read with the same declared schema, written as
+    headed CSV to a fresh folder, and loaded from there, so the job covers
+    the CSV edge of the pipeline; the rows equal the Parquet rows.
+    """
+    from ..sources.files import read_orders_csv, read_orders_parquet, write_csv
+    path = new_run_dir(spark, "orders-csv")
+    write_csv(read_orders_parquet(spark, f"{root.rstrip('/')}/shop_orders.parquet"), path)
+    return read_orders_csv(spark, path)
 
 
-LOAD_ORDERS_WITH_SCHEMA_SQL = "SELECT order_id, order_date, customer_id, returned, ingest_seq FROM shop_orders"
+# CSV has one spelling for NULL and empty text, so empty text reads back as NULL.
+LOAD_ORDERS_WITH_SCHEMA_SQL = """
+SELECT NULLIF(order_id, '') AS order_id, NULLIF(order_date, '') AS order_date,
+  NULLIF(customer_id, '') AS customer_id, returned, ingest_seq
+FROM shop_orders
+"""
 
 
 # ---------------------------------------------------------------- features and splits

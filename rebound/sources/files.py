@@ -24,8 +24,13 @@ def _require(spark: SparkSession, path: str) -> None:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Headed CSV folder, replacing any previous one.  Timestamps keep second precision."""
+    """Headed CSV folder, replacing any previous one.
+
+    Text is written exactly (surrounding spaces kept); NULL and empty text
+    both become an empty field, as is usual for CSV.
+    """
     df.write.mode("overwrite").option("header", True) \
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False) \
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path)
 
 
