@@ -9,7 +9,8 @@ from .. import spec
 from ..functions import half_even, return_rate, weekday_monday0
 from ..operators import cleaning, features, profiling, quality
 from ..operators.decisions import seeded_sample
-from ..session import new_run_dir
+from ..operators.joins import skew_aware_left_join
+from ..session import materialize, new_run_dir
 from ..sources import tables
 from . import order_sql as q
 from .common import clean_table, feature_table
@@ -229,9 +230,10 @@ def enrich_orders_with_dimensions(spark: SparkSession, root: str) -> DataFrame:
     """Clean orders left-joined to the customer and product dimensions.
 
     Keys are unique in both dimensions, so each order keeps exactly one row.
-    The dimensions grow with the business, so no side is forced to
-    broadcast: adaptive execution picks a broadcast when the measured side
-    is small and a sort-merge join otherwise.
+    A reseller account or a best-selling product can hold a large share of
+    the orders, so keys above 1% of the rows are joined by broadcasting
+    their few dimension rows; all other keys take an ordinary join that
+    adaptive execution plans from the measured sizes.
     """
     clean = clean_table(spark, root)
     cust = tables.shoppers(spark, root).select(
@@ -242,7 +244,8 @@ def enrich_orders_with_dimensions(spark: SparkSession, root: str) -> DataFrame:
         "product_id", *[F.col(c).alias(f"dim_{c}") for c in
                         ("category", "product_price", "product_rating", "product_historical_return_rate")],
         F.lit(True).alias("_mp"))
-    out = clean.join(cust, "customer_id", "left").join(prod, "product_id", "left")
+    clean = materialize(clean)
+    out = skew_aware_left_join(skew_aware_left_join(clean, cust, "customer_id"), prod, "product_id")
     return out.withColumns({"matched_customer": F.coalesce("_mc", F.lit(False)),
                             "matched_product": F.coalesce("_mp", F.lit(False))}).drop("_mc", "_mp")
 
