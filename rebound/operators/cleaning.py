@@ -149,29 +149,6 @@ def price_bucket(c="product_price"):
     return right_closed_bucket(c, spec.PRICE_EDGES, spec.PRICE_BUCKETS)
 
 
-def rederive(df: DataFrame, round_rate: bool = True) -> DataFrame:
-    """Recompute the derived columns from cleaned values."""
-    rate = return_rate("customer_previous_returns", "customer_previous_orders")
-    return df.withColumns({
-        "customer_return_rate": half_even(rate, 4) if round_rate else rate,
-        "discount_bucket": discount_bucket(),
-        "price_bucket": price_bucket(),
-        "order_month": F.month("order_date"),
-        "order_day_of_week": weekday_monday0("order_date"),
-    })
-
-
-def finalize_types(df: DataFrame) -> DataFrame:
-    """quantity truncates to int, delivery days round half-even, labels are int."""
-    return df.withColumns({
-        "quantity": F.col("quantity").cast("int"),
-        "expected_delivery_days": F.rint("expected_delivery_days").cast("int"),
-        "order_month": F.col("order_month").cast("int"),
-        "order_day_of_week": F.col("order_day_of_week").cast("int"),
-        "returned": F.col("returned").cast("int"),
-    })
-
-
 def pre_imputation_rows(raw: DataFrame) -> DataFrame:
     """Rows that survive de-duplication and the completeness filter, typed.
 
@@ -183,17 +160,49 @@ def pre_imputation_rows(raw: DataFrame) -> DataFrame:
     return drop_incomplete(keep_first_per_key(typed))
 
 
-def clean_orders(raw: DataFrame, imputation: Imputation | None = None):
+# Raw columns each cleaned column is computed from.
+_INPUTS = {
+    "customer_return_rate": ("customer_previous_returns", "customer_previous_orders"),
+    "discount_bucket": ("discount_pct",),
+    "price_bucket": ("product_price",),
+    "order_month": ("order_date",),
+    "order_day_of_week": ("order_date",),
+}
+
+
+def clean_orders(raw: DataFrame, imputation: Imputation | None = None, columns=None):
     """Raw order records to one typed, imputed, re-derived row per order id.
 
     Returns ``(clean, imputation)``; pass a fitted ``imputation`` to reuse
     statistics from another table (for example the train period only).
+    ``columns`` limits the output to the cleaned columns a caller needs:
+    only their raw inputs are read and carried through the shuffle, and
+    imputation statistics are fitted only for the inputs that need them
+    (none at all for, say, dates and labels).
     """
-    kept = pre_imputation_rows(raw)
+    wanted = list(CLEAN_COLUMNS) if columns is None else [c for c in CLEAN_COLUMNS if c in set(columns)]
+    inputs = set()
+    for c in wanted:
+        inputs.update(_INPUTS.get(c, (c,)))
+    read = set(inputs) | set(spec.REQUIRED_COLUMNS) | {"ingest_seq"}
+    kept = pre_imputation_rows(raw.select(*[c for c in raw.columns if c in read]))
     if imputation is None:
-        imputation = fit_imputation(kept)
-    clean = finalize_types(rederive(imputation.apply(kept)))
-    return clean.select(*CLEAN_COLUMNS), imputation
+        numeric = [c for c in spec.NUMERIC_FEATURES if c in inputs]
+        categorical = [c for c in spec.CATEGORICAL_FEATURES if c in inputs]
+        imputation = fit_imputation(kept, numeric, categorical) if numeric or categorical else Imputation({}, {})
+    clean = imputation.apply(kept)
+    derived = {
+        "customer_return_rate": lambda: half_even(return_rate("customer_previous_returns",
+                                                              "customer_previous_orders"), 4),
+        "discount_bucket": discount_bucket,
+        "price_bucket": price_bucket,
+        "order_month": lambda: F.month("order_date").cast("int"),
+        "order_day_of_week": lambda: weekday_monday0("order_date").cast("int"),
+        "quantity": lambda: F.col("quantity").cast("int"),
+        "expected_delivery_days": lambda: F.rint("expected_delivery_days").cast("int"),
+        "returned": lambda: F.col("returned").cast("int"),
+    }
+    return clean.select(*[derived[c]().alias(c) if c in derived else F.col(c) for c in wanted]), imputation
 
 
 def cleaning_audit(raw: DataFrame, clean: DataFrame, columns=spec.ORDER_COLUMNS) -> DataFrame:

@@ -30,7 +30,7 @@ def dataset_overview(clean: DataFrame) -> DataFrame:
     base = clean.agg(F.count(F.lit(1)).alias("rows"), F.min("order_date").alias("first_date"),
                      F.max("order_date").alias("last_date"))
     return (base.crossJoin(dup).crossJoin(cust).crossJoin(prod)
-            .select("rows", F.lit(len(clean.columns)).alias("columns"),
+            .select("rows", F.lit(len(spec.ORDER_COLUMNS)).alias("columns"),
                     (F.col("rows") - F.col("_distinct")).alias("duplicate_order_ids"),
                     "distinct_customers", "distinct_products", "first_date", "last_date"))
 

@@ -14,8 +14,9 @@ from ..session import materialize
 from ..sources import tables
 
 
-def clean_table(spark: SparkSession, root: str) -> DataFrame:
-    return clean_orders(tables.raw_orders(spark, root))[0]
+def clean_table(spark: SparkSession, root: str, columns=None) -> DataFrame:
+    """Cleaned orders; ``columns`` limits the work to the cleaned columns a job reads."""
+    return clean_orders(tables.raw_orders(spark, root), columns=columns)[0]
 
 
 def feature_table(spark: SparkSession, root: str) -> DataFrame:

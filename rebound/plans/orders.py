@@ -271,7 +271,7 @@ SELECT customer_id, {q.RATE_SQL} AS return_rate, round_even({q.RATE_SQL}, 4) AS
 
 
 def discount_price_buckets(spark: SparkSession, root: str) -> DataFrame:
-    clean = clean_table(spark, root)
+    clean = clean_table(spark, root, ["order_id", "discount_pct", "product_price"])
     return clean.select("order_id", cleaning.discount_bucket().alias("discount_bucket"),
                         cleaning.price_bucket().alias("price_bucket"))
 
@@ -303,7 +303,7 @@ def inject_missing_values(spark: SparkSession, root: str, seed: int = 42,
     """Null a fixed share of chosen columns of the clean orders, reproducibly per order."""
     from ..operators.synthetic import inject_missing
     shares = shares or {"product_rating": 0.012, "delivery_distance_km": 0.008, "discount_pct": 0.006}
-    return inject_missing(clean_table(spark, root), shares, seed) \
+    return inject_missing(clean_table(spark, root, ["order_id", *shares, "returned"]), shares, seed) \
         .select("order_id", "product_rating", "delivery_distance_km", "discount_pct", "returned")
 
 
@@ -382,7 +382,8 @@ def seeded_order_sample(spark: SparkSession, root: str, n: int = 1000, seed: int
 # ---------------------------------------------------------------- profiles
 
 def dataset_overview(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.dataset_overview(clean_table(spark, root))
+    return profiling.dataset_overview(clean_table(spark, root, ["order_id", "customer_id", "product_id",
+                                                                "order_date"]))
 
 
 DATASET_OVERVIEW_SQL = f"""WITH {q.CLEAN_CTE.strip()}
@@ -396,7 +397,7 @@ FROM clean
 
 
 def class_balance(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.class_balance(clean_table(spark, root))
+    return profiling.class_balance(clean_table(spark, root, ["returned"]))
 
 
 CLASS_BALANCE_SQL = f"""WITH {q.CLEAN_CTE.strip()}
@@ -408,7 +409,8 @@ FROM clean GROUP BY returned
 
 
 def return_rate_by_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.rate_by_dimension(clean_table(spark, root))
+    return profiling.rate_by_dimension(clean_table(spark, root, ["category", "payment_type", "discount_bucket",
+                                                                 "expected_delivery_days", "returned"]))
 
 
 RETURN_RATE_BY_DIMENSION_SQL = f"WITH {q.CLEAN_CTE.strip()}\n" + "\nUNION ALL ".join(
@@ -418,7 +420,7 @@ RETURN_RATE_BY_DIMENSION_SQL = f"WITH {q.CLEAN_CTE.strip()}\n" + "\nUNION ALL ".
 
 
 def return_rate_by_band(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.rate_by_band(clean_table(spark, root))
+    return profiling.rate_by_band(clean_table(spark, root, ["customer_return_rate", "product_rating", "returned"]))
 
 
 def _band_sql():
@@ -436,7 +438,8 @@ RETURN_RATE_BY_BAND_SQL = f"WITH {q.CLEAN_CTE.strip()}\n" + _band_sql()
 
 
 def return_rate_by_distance_quintile(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.rate_by_quantile(clean_table(spark, root), "delivery_distance_km", 5)
+    return profiling.rate_by_quantile(clean_table(spark, root, ["delivery_distance_km", "returned"]),
+                                      "delivery_distance_km", 5)
 
 
 RETURN_RATE_BY_DISTANCE_QUINTILE_SQL = f"""WITH {q.CLEAN_CTE.strip()},
@@ -459,7 +462,7 @@ FROM bands b LEFT JOIN rows_in r ON r.band = b.band GROUP BY ALL ORDER BY band
 
 
 def target_correlations(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.target_correlations(clean_table(spark, root))
+    return profiling.target_correlations(clean_table(spark, root, list(spec.CORRELATION_FEATURES) + ["returned"]))
 
 
 TARGET_CORRELATIONS_SQL = f"WITH {q.CLEAN_CTE.strip()}\n" + "\nUNION ALL ".join(
@@ -469,7 +472,7 @@ TARGET_CORRELATIONS_SQL = f"WITH {q.CLEAN_CTE.strip()}\n" + "\nUNION ALL ".join(
 
 
 def monthly_return_trend(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.monthly_trend(clean_table(spark, root))
+    return profiling.monthly_trend(clean_table(spark, root, ["order_date", "returned"]))
 
 
 MONTHLY_RETURN_TREND_SQL = f"""WITH {q.CLEAN_CTE.strip()}
@@ -479,11 +482,12 @@ FROM clean GROUP BY 1 ORDER BY 1
 
 
 def approx_distance_quintile_rates(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.rate_by_approx_quantile(clean_table(spark, root), "delivery_distance_km", 5)
+    return profiling.rate_by_approx_quantile(clean_table(spark, root, ["delivery_distance_km", "returned"]),
+                                             "delivery_distance_km", 5)
 
 
 def approx_distinct_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.approx_distinct_by_month(clean_table(spark, root))
+    return profiling.approx_distinct_by_month(clean_table(spark, root, ["order_date", "customer_id", "product_id"]))
 
 
 
