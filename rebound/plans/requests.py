@@ -3,24 +3,67 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from .. import spec
+from ..operators import attribution as at
 from ..operators import narratives as nr
 from ..operators import requests as rq
+from ..operators.scorecard import Scorecard
+from ..session import new_run_dir
 from ..sources import tables
 from .common import frozen_card
 
 
 def quarantine_bad_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct requests split into typed valid rows and quarantined rows with reasons."""
-    return rq.quarantine(tables.order_requests(spark, root)).select(
-        "request_id", "valid", "errors", "customer_age", "product_price", "category", "body")
+    """Distinct requests split into typed valid rows and quarantined rows with reasons;
+    the quarantined rows are also written to their own table."""
+    split = rq.quarantine(tables.order_requests(spark, root))
+    out = new_run_dir(spark, "request-quarantine")
+    split.write.mode("overwrite").partitionBy("valid").parquet(out)
+    back = spark.read.parquet(out)
+    return back.select("request_id", "valid", "errors", "customer_age", "product_price", "category", "body")
+
+
+def explain_requests(scored: DataFrame, card: Scorecard, top_n: int = 15) -> DataFrame:
+    """Valid scored requests with their top factors and a checked narrative attached."""
+    valid = scored.where("valid").withColumn("order_id", F.col("request_id").cast("string"))
+    attributed = at.attribute(valid, card)
+    records = nr.decision_records(attributed, top_n)
+    checked = nr.check_narratives(nr.narrate(nr.explanation_payloads(records)))
+    return attributed.select("request_id", "order_id", F.slice("attributions", 1, top_n).alias("top_factors")) \
+        .join(checked.select("order_id", "narrative_json", F.col("valid").alias("narrative_valid"),
+                             F.col("errors").alias("narrative_errors")), "order_id").drop("order_id")
+
+
+def run_request_batch(spark: SparkSession, requests: DataFrame, card: Scorecard, out: str,
+                      policy: spec.Policy = spec.Policy()) -> DataFrame:
+    """Validate, score and decide requests; write the quarantine table and the scored table
+    (valid rows with top factors and a checked narrative).  Returns the scored output."""
+    scored = rq.predict_requests(requests, card, policy)
+    scored.where("NOT valid").select("request_id", "errors", "body", "received_at", "client") \
+        .write.mode("overwrite").parquet(f"{out}/quarantine")
+    explained = explain_requests(scored, card)
+    scored.select(*rq.PREDICTION_COLUMNS).join(explained, "request_id", "left") \
+        .write.mode("overwrite").parquet(f"{out}/scored")
+    return spark.read.parquet(f"{out}/scored")
 
 
 def predict_request_batch(spark: SparkSession, root: str) -> DataFrame:
     """Validate, score, tier and price every distinct request with the frozen model."""
     card = frozen_card(spark, root)
-    return rq.predict_requests(tables.order_requests(spark, root), card).select(*rq.PREDICTION_COLUMNS)
+    out = new_run_dir(spark, "request-batch")
+    return run_request_batch(spark, tables.order_requests(spark, root), card, out).select(*rq.PREDICTION_COLUMNS)
 
 
 def check_narrator_replies(spark: SparkSession, root: str) -> DataFrame:
-    return nr.check_replies(tables.narrator_replies(spark, root))
+    """Checked replies; failing ones are also written to a quarantine table with their text."""
+    replies = tables.narrator_replies(spark, root)
+    checked = nr.check_replies(replies)
+    out = new_run_dir(spark, "reply-checks")
+    checked.write.mode("overwrite").parquet(f"{out}/checked")
+    back = spark.read.parquet(f"{out}/checked")
+    back.where("NOT valid").join(replies.dropDuplicates(["reply_id"]).select("reply_id", "reply", "sent_action",
+                                                                            "mode", "replied_at"), "reply_id") \
+        .write.mode("overwrite").parquet(f"{out}/quarantine")
+    return back
