@@ -82,3 +82,19 @@ def test_missing_terms_add_nothing(spark):
     card = Scorecard("m", -1.0, ())
     df = spark.createDataFrame([("O1",)], "order_id string")
     assert score(df, card).first()["margin"] == pytest.approx(-1.0)
+
+
+def test_report_lines_follow_factor_order(spark, small):
+    narrated = nr.narrate(nr.explanation_payloads(decisions.records_table(spark, small)))
+    rows = nr.explanation_reports(narrated).limit(20).collect()
+    for r in rows:
+        assert r["line_count"] == len(r["report_lines"])
+        for line in r["report_lines"]:
+            assert line.rsplit(" ", 1)[-1][0] in "+-"
+
+
+def test_top_factors_keep_n_per_order(spark, small):
+    attributed = decisions.attributed_orders(spark, small)
+    top = at.top_factors(attributed, 10)
+    sizes = {r["n"] for r in top.groupBy("order_id").agg(F.count("*").alias("n")).collect()}
+    assert sizes == {10}
