@@ -189,7 +189,13 @@ def clean_orders(raw: DataFrame, imputation: Imputation | None = None, columns=N
     if imputation is None:
         numeric = [c for c in spec.NUMERIC_FEATURES if c in inputs]
         categorical = [c for c in spec.CATEGORICAL_FEATURES if c in inputs]
-        imputation = fit_imputation(kept, numeric, categorical) if numeric or categorical else Imputation({}, {})
+        if numeric or categorical:
+            # Fitting and applying both read the de-duplicated rows: checkpoint them
+            # once instead of shuffling every raw row twice.
+            kept = materialize(kept)
+            imputation = fit_imputation(kept, numeric, categorical)
+        else:
+            imputation = Imputation({}, {})
     clean = imputation.apply(kept)
     derived = {
         "customer_return_rate": lambda: half_even(return_rate("customer_previous_returns",

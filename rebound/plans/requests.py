@@ -10,7 +10,7 @@ from ..operators import attribution as at
 from ..operators import narratives as nr
 from ..operators import requests as rq
 from ..operators.scorecard import Scorecard
-from ..session import new_run_dir
+from ..session import materialize, new_run_dir
 from ..sources import tables
 from .common import frozen_card
 
@@ -25,28 +25,39 @@ def quarantine_bad_requests(spark: SparkSession, root: str) -> DataFrame:
     return back.select("request_id", "valid", "errors", "customer_age", "product_price", "category", "body")
 
 
-def explain_requests(scored: DataFrame, card: Scorecard, top_n: int = 15) -> DataFrame:
-    """Valid scored requests with their top factors and a checked narrative attached."""
-    valid = scored.where("valid").withColumn("order_id", F.col("request_id").cast("string"))
-    attributed = at.attribute(valid, card)
+def explain_requests(valid_scored: DataFrame, card: Scorecard, top_n: int = 15) -> DataFrame:
+    """Valid scored requests with their top factors and a checked narrative attached.
+
+    One projection chain per row (attribute, record, narrate, check); the
+    request id travels as the record's order id, so no join is needed.
+    """
+    attributed = at.attribute(valid_scored.withColumn("order_id", F.col("request_id").cast("string")), card)
     records = nr.decision_records(attributed, top_n)
-    checked = nr.check_narratives(nr.narrate(nr.explanation_payloads(records)))
-    return attributed.select("request_id", "order_id", F.slice("attributions", 1, top_n).alias("top_factors")) \
-        .join(checked.select("order_id", "narrative_json", F.col("valid").alias("narrative_valid"),
-                             F.col("errors").alias("narrative_errors")), "order_id").drop("order_id")
+    checked = nr.check_narratives(nr.narrate(nr.explanation_payloads(records).withColumn(
+        "top_factors", F.concat("top_risk_increasing_factors", "top_risk_reducing_factors"))))
+    return checked.select(
+        F.col("order_id").cast("long").alias("request_id"), F.lit(True).alias("valid"),
+        F.array().cast("array<string>").alias("errors"), "return_probability", "risk_level",
+        "recommended_action", "expected_avoided_return_cost", "net_expected_value", "top_factors",
+        "narrative_json", F.col("valid").alias("narrative_valid"), F.col("errors").alias("narrative_errors"))
 
 
 def run_request_batch(spark: SparkSession, requests: DataFrame, card: Scorecard, out: str,
                       policy: spec.Policy = spec.Policy()) -> DataFrame:
     """Validate, score and decide requests; write the quarantine table and the scored table
-    (valid rows with top factors and a checked narrative).  Returns the scored output."""
-    scored = rq.predict_requests(requests, card, policy)
+    (valid rows with top factors and a checked narrative).  Returns both together in the
+    prediction layout, invalid rows with NULL outputs."""
+    scored = materialize(rq.predict_requests(requests, card, policy))
     scored.where("NOT valid").select("request_id", "errors", "body", "received_at", "client") \
         .write.mode("overwrite").parquet(f"{out}/quarantine")
-    explained = explain_requests(scored, card)
-    scored.select(*rq.PREDICTION_COLUMNS).join(explained, "request_id", "left") \
-        .write.mode("overwrite").parquet(f"{out}/scored")
-    return spark.read.parquet(f"{out}/scored")
+    explain_requests(scored.where("valid"), card).write.mode("overwrite").parquet(f"{out}/scored")
+    valid = spark.read.parquet(f"{out}/scored").select(*rq.PREDICTION_COLUMNS)
+    invalid = spark.read.parquet(f"{out}/quarantine").select(
+        "request_id", F.lit(False).alias("valid"), "errors",
+        *[F.lit(None).cast(t).alias(c) for c, t in (
+            ("return_probability", "double"), ("risk_level", "string"), ("recommended_action", "string"),
+            ("expected_avoided_return_cost", "double"), ("net_expected_value", "double"))])
+    return valid.unionByName(invalid)
 
 
 def predict_request_batch(spark: SparkSession, root: str) -> DataFrame:
