@@ -129,6 +129,45 @@ def _missing_sql():
 
 MISSING_VALUE_PROFILE_SQL = _missing_sql()
 
+def validation_rows_sql() -> str:
+    """Every rule row except the schema rules, as (rule, column, violations, offending)."""
+    rows = []
+    for c in spec.ID_COLUMNS:
+        rows.append(f"SELECT 'missing_id' AS rule, '{c}' AS column, CAST(count_if({c} IS NULL) AS BIGINT) AS violations, "
+                    f"CAST([] AS VARCHAR[]) AS offending FROM shop_orders")
+    rows.append("SELECT 'bad_date', 'order_date', CAST(count_if(p.order_date IS NULL) AS BIGINT), CAST([] AS VARCHAR[]) "
+                "FROM parsed p")
+    for c, (lo, _) in spec.TABLE_BOUNDS.items():
+        rows.append(f"SELECT 'below_min', '{c}', CAST(count_if({q.not_nan(c)} < {lo}) AS BIGINT), "
+                    f"CAST([] AS VARCHAR[]) FROM shop_orders")
+    for c, (_, hi) in spec.TABLE_BOUNDS.items():
+        if hi is not None:
+            rows.append(f"SELECT 'above_max', '{c}', CAST(count_if({q.not_nan(c)} > {hi}) AS BIGINT), "
+                        f"CAST([] AS VARCHAR[]) FROM shop_orders")
+    rows.append("SELECT 'history', 'customer_previous_returns', "
+                "CAST(count_if(customer_previous_returns > customer_previous_orders) AS BIGINT), CAST([] AS VARCHAR[]) "
+                "FROM shop_orders")
+    rows.append("SELECT 'duplicate_id', 'order_id', CAST(count(*) - count(DISTINCT order_id) "
+                "- max(CASE WHEN order_id IS NULL THEN 1 ELSE 0 END) AS BIGINT), CAST([] AS VARCHAR[]) FROM shop_orders")
+    for c, allowed in spec.DOMAINS.items():
+        lits = ", ".join(f"'{v}'" if isinstance(v, str) else str(v) for v in allowed)
+        bad = f"{c} IS NOT NULL AND {c} NOT IN ({lits})"
+        rows.append(f"SELECT 'domain', '{c}', CAST(count_if({bad}) AS BIGINT), "
+                    f"COALESCE(list_sort(list_distinct(list(CAST({c} AS VARCHAR)) FILTER (WHERE {bad}))), []) "
+                    f"FROM shop_orders")
+    return "\nUNION ALL ".join(rows)
+
+
+VALIDATE_RAW_ORDERS_SQL = f"""WITH {q.PARSED_CTE.strip()},
+r AS (
+  SELECT 'schema_missing' AS rule, '*' AS column, CAST(0 AS BIGINT) AS violations, CAST([] AS VARCHAR[]) AS offending
+  UNION ALL SELECT 'schema_unexpected', '*', 0, [] UNION ALL SELECT 'schema_forbidden', '*', 0, []
+  UNION ALL {validation_rows_sql()}
+)
+SELECT *, CASE WHEN sum(violations) OVER () = 0 THEN 'PASS' ELSE 'FAIL' END AS status FROM r
+"""
+
+
 # ---------------------------------------------------------------- cleaning
 
 def clean_raw_orders(spark: SparkSession, root: str) -> DataFrame:

@@ -25,6 +25,7 @@ from ..operators import narratives as nr
 from ..operators import quality
 from ..operators import requests as rq
 from ..operators.scorecard import Scorecard
+from ..plans import order_sql as q
 from ..session import new_run_dir
 from ..sources import tables
 from .engine import batch_path, read_batches, read_stream, run_batches
@@ -223,3 +224,35 @@ def stream_order_validation(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "validation-stream")
     stream_validation(spark, f"{root.rstrip('/')}/shop_orders.parquet", f"{run}/out", f"{run}/checkpoint")
     return validation_totals(spark, f"{run}/out")
+
+
+# DuckDB restatements of the streams' final results (the equivalent batch computations).
+UPSERT_ORDERS_BY_ARRIVAL_SQL = f"""WITH {q.PARSED_CTE.strip()}
+SELECT order_id, ingest_seq, order_date, customer_id, returned,
+  order_date IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL AND returned IS NOT NULL AS complete
+FROM parsed WHERE order_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingest_seq) = 1
+"""
+
+STREAM_DAILY_ORDER_COUNTS_SQL = f"""WITH {q.PARSED_CTE.strip()},
+firsts AS (
+  SELECT * FROM parsed WHERE order_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingest_seq) = 1
+)
+SELECT CAST(order_date AS DATE) AS order_day, CAST(count(*) AS BIGINT) AS orders,
+  CAST(count_if(returned = 1) AS BIGINT) AS returns,
+  CAST(count_if(ingested_at > order_date + INTERVAL 2 DAY) AS BIGINT) AS late_orders
+FROM firsts
+WHERE order_date IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL AND returned IS NOT NULL
+GROUP BY 1
+"""
+
+
+def _stream_validation_sql() -> str:
+    from ..plans.orders import validation_rows_sql
+    return (f"WITH {q.PARSED_CTE.strip()},\nr AS ({validation_rows_sql()})\n"
+            "SELECT rule, \"column\", violations, CASE WHEN sum(violations) OVER () = 0 THEN 'PASS' ELSE 'FAIL' END "
+            "AS status FROM r")
+
+
+STREAM_ORDER_VALIDATION_SQL = _stream_validation_sql()
