@@ -78,3 +78,50 @@ def check_narrator_replies(spark: SparkSession, root: str) -> DataFrame:
                                                                             "mode", "replied_at"), "reply_id") \
         .write.mode("overwrite").parquet(f"{out}/quarantine")
     return back
+
+
+CHECK_NARRATOR_REPLIES_SQL = """
+WITH r AS (SELECT DISTINCT ON (reply_id) * FROM narrator_replies ORDER BY reply_id),
+p0 AS (
+  SELECT reply_id, order_id, sent_action, COALESCE(json_valid(reply), false) AS ok, reply FROM r
+),
+p AS (
+  -- Malformed text is swapped for an empty object so no JSON function sees it.
+  SELECT reply_id, order_id, sent_action, CASE WHEN ok THEN reply ELSE '{}' END AS reply,
+    ok AND json_type(CASE WHEN ok THEN reply ELSE '{}' END) = 'OBJECT' AS parsed
+  FROM p0
+),
+k AS (
+  SELECT *, json_keys(CASE WHEN parsed THEN reply ELSE '{}' END) AS keys,
+    CASE WHEN parsed AND json_type(reply, '$.key_factors') = 'ARRAY'
+         THEN CAST(json_extract(reply, '$.key_factors[*]') AS VARCHAR[]) END AS factors
+  FROM p
+),
+e AS (
+  SELECT reply_id, order_id, parsed,
+    list_concat(
+      list_transform(list_filter(['headline', 'explanation', 'key_factors', 'recommended_action',
+                                  'business_context', 'caveat'], lambda f: NOT list_contains(keys, f)),
+                     lambda f: 'missing:' || f),
+      list_transform(list_filter(keys, lambda x: x NOT IN ('headline', 'explanation', 'key_factors',
+                                  'recommended_action', 'business_context', 'caveat')), lambda x: 'extra:' || x),
+      CASE WHEN list_contains(keys, 'key_factors') AND factors IS NULL THEN ['key_factors_not_list'] ELSE [] END,
+      CASE WHEN COALESCE(list_bool_or(list_transform(factors, lambda f:
+             json_type(f) IS DISTINCT FROM 'OBJECT'
+             OR list_sort(json_keys(f)) IS DISTINCT FROM ['direction', 'factor', 'impact'])), false)
+           THEN ['bad_factor'] ELSE [] END,
+      CASE WHEN COALESCE(list_bool_or(list_transform(factors, lambda f:
+             json_type(f) = 'OBJECT' AND json_extract_string(f, '$.direction') IS NOT NULL
+             AND json_extract_string(f, '$.direction') NOT IN ('increases_risk', 'reduces_risk'))), false)
+           THEN ['bad_direction'] ELSE [] END,
+      CASE WHEN list_contains(keys, 'recommended_action')
+                AND COALESCE(json_extract_string(reply, '$.recommended_action') <> sent_action, true)
+           THEN ['action_changed'] ELSE [] END
+    ) AS found
+  FROM k
+)
+SELECT reply_id, order_id,
+  CASE WHEN parsed THEN len(found) = 0 ELSE false END AS valid,
+  CASE WHEN parsed THEN list_sort(found) ELSE ['unparseable'] END AS errors
+FROM e
+"""

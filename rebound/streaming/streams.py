@@ -256,3 +256,11 @@ def _stream_validation_sql() -> str:
 
 
 STREAM_ORDER_VALIDATION_SQL = _stream_validation_sql()
+
+
+def _reply_checks_sql() -> str:
+    from ..plans.requests import CHECK_NARRATOR_REPLIES_SQL
+    return CHECK_NARRATOR_REPLIES_SQL
+
+
+STREAM_REPLY_CHECKS_SQL = _reply_checks_sql()
