@@ -141,12 +141,11 @@ class Scorecard:
 
 
 def score(df: DataFrame, card: Scorecard, threshold: float = 0.5) -> DataFrame:
-    """Add margin, predicted_probability and predicted_return (p >= threshold)."""
+    """Add margin, predicted_probability and predicted_return (1 when p >= threshold, else 0)."""
     scored = df.withColumn("margin", card.margin())
     p = sigmoid("margin")
     return scored.withColumn("predicted_probability", p).withColumn(
-        "predicted_return", F.when(F.col("predicted_probability") >= F.lit(threshold), 1)
-        .when(F.col("predicted_probability").isNotNull(), 0))
+        "predicted_return", F.when(F.col("predicted_probability") >= F.lit(threshold), 1).otherwise(0))
 
 
 def coefficient_table(model_table: DataFrame) -> DataFrame:

@@ -137,7 +137,10 @@ contrib AS (
   FROM {source} f, terms t
 ),
 margins AS (
-  SELECT order_id, (SELECT b FROM icpt) + SUM(coefficient * x) AS margin FROM contrib GROUP BY order_id
+  -- A term that cannot be evaluated (a NULL value, center or scale) makes the margin NULL.
+  SELECT order_id, (SELECT b FROM icpt)
+    + CASE WHEN count_if(coefficient * x IS NULL) = 0 THEN SUM(coefficient * x) END AS margin
+  FROM contrib GROUP BY order_id
 ),
 scored AS (
   SELECT s.*, m.margin, 1.0 / (1.0 + exp(-m.margin)) AS predicted_probability

@@ -10,6 +10,7 @@ from ..operators import attribution as at
 from ..operators import narratives as nr
 from ..operators import requests as rq
 from ..operators.scorecard import Scorecard
+from . import order_sql as q
 from ..session import materialize, new_run_dir
 from ..sources import tables
 from .common import frozen_card
@@ -18,11 +19,12 @@ from .common import frozen_card
 def quarantine_bad_requests(spark: SparkSession, root: str) -> DataFrame:
     """Distinct requests split into typed valid rows and quarantined rows with reasons;
     the quarantined rows are also written to their own table."""
-    split = rq.quarantine(tables.order_requests(spark, root))
+    split = materialize(rq.quarantine(tables.order_requests(spark, root)))
     out = new_run_dir(spark, "request-quarantine")
-    split.write.mode("overwrite").partitionBy("valid").parquet(out)
-    back = spark.read.parquet(out)
-    return back.select("request_id", "valid", "errors", "customer_age", "product_price", "category", "body")
+    split.where("valid").drop("body").write.mode("overwrite").parquet(f"{out}/valid")
+    split.where("NOT valid").select("request_id", "errors", "body", "received_at", "client") \
+        .write.mode("overwrite").parquet(f"{out}/quarantine")
+    return split.select("request_id", "valid", "errors", "customer_age", "product_price", "category", "body")
 
 
 def explain_requests(valid_scored: DataFrame, card: Scorecard, top_n: int = 15) -> DataFrame:
@@ -125,3 +127,69 @@ SELECT reply_id, order_id,
   CASE WHEN parsed THEN list_sort(found) ELSE ['unparseable'] END AS errors
 FROM e
 """
+
+
+def _request_sql() -> str:
+    """DuckDB restatement of request parsing: one row per request with typed fields and errors."""
+    nums, texts = spec.NUMERIC_FEATURES, spec.CATEGORICAL_FEATURES
+    cols = []
+    checks = []
+    for c in nums:
+        lo, hi = spec.REQUEST_BOUNDS[c]
+        x = (f"CASE WHEN json_type(b, '$.{c}') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'VARCHAR') "
+             f"THEN TRY_CAST(json_extract_string(b, '$.{c}') AS DOUBLE) END")
+        cond = [f"{x} IS NOT NULL", f"NOT isnan({x})", f"NOT isinf({x})", f"{x} >= {lo}"]
+        if hi is not None:
+            cond.append(f"{x} <= {hi}")
+        if c in spec.INTEGER_FEATURES:
+            cond.append(f"{x} = floor({x})")
+        ok = "COALESCE(" + " AND ".join(cond) + ", false)"
+        checks.append((c, ok))
+        typ = "INTEGER" if c in spec.INTEGER_FEATURES else "DOUBLE"
+        cols.append(f"CASE WHEN {ok} THEN CAST({x} AS {typ}) END AS {c}")
+    for c in texts:
+        ok = f"COALESCE(json_type(b, '$.{c}') = 'VARCHAR', false)"
+        checks.append((c, ok))
+        cols.append(f"CASE WHEN {ok} THEN json_extract_string(b, '$.{c}') END AS {c}")
+    failing = "list_filter([" + ", ".join(f"CASE WHEN NOT ({ok}) THEN '{c}' END" for c, ok in sorted(checks)) + \
+        "], lambda x: x IS NOT NULL)"
+    return f"""
+dq AS (SELECT DISTINCT ON (request_id) * FROM order_requests ORDER BY request_id),
+pq AS (
+  SELECT *, COALESCE(json_valid(body), false) AND json_type(CASE WHEN COALESCE(json_valid(body), false)
+         THEN body ELSE '[]' END) = 'OBJECT' AS is_object
+  FROM dq
+),
+bq AS (SELECT *, CASE WHEN is_object THEN body ELSE '{{}}' END AS b FROM pq),
+typed_requests AS (
+  SELECT request_id, body, is_object, {", ".join(cols)},
+    CASE WHEN is_object THEN {failing} ELSE ['body'] END AS errors
+  FROM bq
+),
+req AS (
+  SELECT * EXCLUDE ({", ".join(spec.MODEL_FEATURES)}), len(errors) = 0 AS valid,
+    {", ".join(f"CASE WHEN len(errors) = 0 THEN {c} END AS {c}" for c in spec.MODEL_FEATURES)},
+    CAST(request_id AS VARCHAR) AS order_id
+  FROM typed_requests
+)"""
+
+
+QUARANTINE_BAD_REQUESTS_SQL = f"""WITH {_request_sql().strip()}
+SELECT request_id, valid, errors, customer_age, product_price, category,
+  CASE WHEN NOT valid THEN body END AS body
+FROM req
+"""
+
+PREDICT_REQUEST_BATCH_SQL = f"""WITH {_request_sql().strip()},{q.scored_cte(source="req")}
+SELECT request_id, valid, errors,
+  CASE WHEN valid THEN predicted_probability END AS return_probability,
+  CASE WHEN NOT valid THEN NULL WHEN predicted_probability >= 0.21e0 THEN 'HIGH'
+       WHEN predicted_probability >= 0.1e0 THEN 'MEDIUM' WHEN predicted_probability < 0.1e0 THEN 'LOW' END
+    AS risk_level,
+  CASE WHEN NOT valid THEN NULL WHEN predicted_probability >= 0.21e0 THEN 'INTERVENE'
+       WHEN predicted_probability >= 0.1e0 THEN 'MONITOR' WHEN predicted_probability < 0.1e0 THEN 'NO_ACTION' END
+    AS recommended_action,
+  CASE WHEN valid THEN predicted_probability * 0.6e0 * 800.0e0 END AS expected_avoided_return_cost,
+  CASE WHEN valid THEN predicted_probability * 0.6e0 * 800.0e0 - 100.0e0 END AS net_expected_value
+FROM scored
+"""

@@ -264,3 +264,11 @@ def _reply_checks_sql() -> str:
 
 
 STREAM_REPLY_CHECKS_SQL = _reply_checks_sql()
+
+
+def _request_batch_sql() -> str:
+    from ..plans.requests import PREDICT_REQUEST_BATCH_SQL
+    return PREDICT_REQUEST_BATCH_SQL
+
+
+PREDICT_REQUEST_STREAM_SQL = _request_batch_sql()
