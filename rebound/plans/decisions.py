@@ -28,7 +28,7 @@ def decision_summary(spark: SparkSession, root: str) -> DataFrame:
     return dc.decision_summary(decided_orders(spark, root))
 
 
-DECISION_SUMMARY_SQL = DECIDED_SQL + """
+DECISION_SUMMARY_SQL = DECIDED_SQL + q.zero_counts("""
 SELECT CAST(count(*) AS BIGINT) AS orders, CAST(count_if(risk_level = 'HIGH') AS BIGINT) AS high,
   CAST(count_if(risk_level = 'MEDIUM') AS BIGINT) AS medium, CAST(count_if(risk_level = 'LOW') AS BIGINT) AS low,
   CAST(count_if(recommended_action = 'INTERVENE') AS BIGINT) AS intervene,
@@ -39,14 +39,14 @@ SELECT CAST(count(*) AS BIGINT) AS orders, CAST(count_if(risk_level = 'HIGH') AS
     AS expected_avoided_cost,
   COALESCE(sum(CASE WHEN recommended_action = 'INTERVENE' THEN net_expected_value END), 0) AS expected_net_value
 FROM decided
-"""
+""")
 
 
 def executive_kpis(spark: SparkSession, root: str) -> DataFrame:
     return dc.executive_kpis(decided_orders(spark, root))
 
 
-EXECUTIVE_KPIS_SQL = DECIDED_SQL + """
+EXECUTIVE_KPIS_SQL = DECIDED_SQL + q.zero_counts("""
 SELECT CAST(count(*) AS BIGINT) AS orders, avg(actual_returned) AS observed_return_rate,
   avg(return_probability) AS mean_predicted_rate, CAST(count_if(risk_level = 'HIGH') AS BIGINT) AS high_risk_orders,
   CAST(count_if(recommended_action = 'INTERVENE') AS BIGINT) AS intervene_orders,
@@ -54,7 +54,7 @@ SELECT CAST(count(*) AS BIGINT) AS orders, avg(actual_returned) AS observed_retu
   count_if(recommended_action = 'INTERVENE') * 100.0e0 AS intervention_spend,
   COALESCE(sum(CASE WHEN recommended_action = 'INTERVENE' THEN net_expected_value END), 0) AS expected_net_value
 FROM decided
-"""
+""")
 
 
 def action_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -135,14 +135,14 @@ def monthly_decision_report(spark: SparkSession, root: str) -> DataFrame:
     return dc.monthly_decision_report(decided_orders(spark, root))
 
 
-MONTHLY_DECISION_REPORT_SQL = DECIDED_SQL + """
+MONTHLY_DECISION_REPORT_SQL = DECIDED_SQL + q.zero_counts("""
 SELECT strftime(order_date, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS orders,
   avg(actual_returned) AS observed_return_rate, avg(return_probability) AS mean_probability,
   CAST(count_if(recommended_action = 'INTERVENE') AS BIGINT) AS intervene,
   count_if(recommended_action = 'INTERVENE') * 100.0e0 AS spend,
   COALESCE(sum(CASE WHEN recommended_action = 'INTERVENE' THEN net_expected_value END), 0) AS expected_net_value
 FROM decided GROUP BY 1 ORDER BY 1
-"""
+""")
 
 
 JSONL_COLUMNS = ("order_id", "return_probability", "risk_level", "recommended_action", "intervention_threshold",

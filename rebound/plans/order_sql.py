@@ -163,3 +163,20 @@ decided AS (
     predicted_probability * 0.6e0 * 800.0e0 - 100.0e0 AS net_expected_value
   FROM scored
 )"""
+
+
+def zero_counts(sql: str) -> str:
+    """Wrap every count_if(...) as COALESCE(count_if(...), 0): DuckDB's count_if gives NULL
+    when every predicate value is NULL, where a count of matches is 0."""
+    out, i, token = [], 0, "count_if("
+    while True:
+        j = sql.find(token, i)
+        if j < 0:
+            out.append(sql[i:])
+            return "".join(out)
+        depth, k = 1, j + len(token)
+        while depth:
+            depth += {"(": 1, ")": -1}.get(sql[k], 0)
+            k += 1
+        out.append(sql[i:j] + "COALESCE(" + sql[j:k] + ", 0)")
+        i = k
