@@ -28,7 +28,7 @@ POLICY_REASONS = {
 
 
 def decide(scored: DataFrame, policy: spec.Policy = spec.Policy(), p: str = "predicted_probability",
-           label: str = "returned") -> DataFrame:
+           label: str | None = "returned") -> DataFrame:
     """Add the decision columns to scored rows (all other columns are kept).
 
     A NULL or NaN probability gets no tier and no action; the economics are
@@ -40,7 +40,8 @@ def decide(scored: DataFrame, policy: spec.Policy = spec.Policy(), p: str = "pre
     action = F.when(prob >= hi, "INTERVENE").when(prob >= mo, "MONITOR").when(prob < mo, "NO_ACTION")
     avoided = prob * F.lit(policy.effectiveness) * F.lit(policy.avoided_return_cost)
     return scored.withColumns({
-        "actual_returned": F.col(label).cast("int") if label in scored.columns else F.lit(None).cast("int"),
+        "actual_returned": F.col(label).cast("int") if label and label in scored.columns
+        else F.lit(None).cast("int"),
         "return_probability": prob,
         "risk_level": tier,
         "recommended_action": action,

@@ -81,7 +81,7 @@ def score_requests(parsed: DataFrame, card: Scorecard, policy: spec.Policy = spe
     scored = score(parsed, card)
     decided = decide(scored.withColumn("predicted_probability",
                                        F.when(F.col("valid"), F.col("predicted_probability"))),
-                     policy, label="__none__")
+                     policy, label=None)
     return decided
 
 

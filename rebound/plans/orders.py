@@ -539,3 +539,27 @@ def generate_synthetic_orders(spark: SparkSession, root: str, seed: int = 42) ->
     n_products = tables.products(spark, root).count()
     _, _, generated = generate_orders(spark, n_orders, n_customers, n_products, seed)
     return generated
+
+
+def return_rate_by_signup_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, customers and return rate by the month the ordering customer signed up.
+
+    Clean orders are joined to the customer dimension with the skew-aware
+    join (a reseller account can hold a large share of orders); orders whose
+    customer is unknown form the cohort NULL.
+    """
+    clean = clean_table(spark, root, ["order_id", "customer_id", "returned"])
+    cohorts = tables.shoppers(spark, root).select(
+        "customer_id", F.date_format("signup_date", "yyyy-MM").alias("signup_month"))
+    joined = skew_aware_left_join(materialize(clean), cohorts, "customer_id")
+    return (joined.groupBy("signup_month").agg(
+        F.count(F.lit(1)).alias("orders"), F.countDistinct("customer_id").alias("customers"),
+        F.avg("returned").alias("return_rate")).orderBy("signup_month"))
+
+
+RETURN_RATE_BY_SIGNUP_COHORT_SQL = f"""WITH {q.CLEAN_CTE.strip()}
+SELECT strftime(s.signup_date, '%Y-%m') AS signup_month, CAST(count(*) AS BIGINT) AS orders,
+  CAST(count(DISTINCT c.customer_id) AS BIGINT) AS customers, avg(c.returned) AS return_rate
+FROM clean c LEFT JOIN shoppers s ON c.customer_id = s.customer_id
+GROUP BY 1
+"""
