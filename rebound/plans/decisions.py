@@ -120,6 +120,12 @@ def discount_risk_sample(spark: SparkSession, root: str, n: int = 5000, seed: in
         "order_id", "discount_pct", "return_probability", "category", "product_price")
 
 
+DISCOUNT_RISK_SAMPLE_SQL = DECIDED_SQL + f"""
+SELECT order_id, discount_pct, return_probability, category, product_price FROM decided
+ORDER BY {q.hash_unit_sql('42', 'order_id', 'sample')}, order_id LIMIT 5000
+"""
+
+
 def top_risk_orders(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     return dc.top_risk_orders(decided_orders(spark, root), k)
 
@@ -173,19 +179,63 @@ def explain_orders_linear(spark: SparkSession, root: str) -> DataFrame:
     return at.local_attributions(attributed_orders(spark, root))
 
 
-EXPLAIN_ORDERS_LINEAR_SQL = DECIDED_SQL.rstrip() + """,
+LOCAL_ATTRIBUTION_CTE = q.DECIDED_CTE + """,
 base AS (SELECT (SELECT b FROM icpt) + sum(coefficient * COALESCE(CASE WHEN level IS NOT NULL THEN background_mean
                  ELSE (background_mean - center) / NULLIF(scale, 0) END, 0.0e0)) AS base_log_odds FROM terms),
-c AS (SELECT order_id, term, source_feature, feature_value, coefficient * (x - bg) AS contribution FROM contrib)
-SELECT order_id, term, source_feature, feature_value, contribution,
-  CASE WHEN contribution > 0 THEN 'increases_risk' ELSE 'reduces_risk' END AS direction,
-  abs(contribution) AS abs_contribution,
-  CAST(row_number() OVER (PARTITION BY order_id ORDER BY abs(contribution) DESC, term) AS INTEGER) AS rank,
-  (SELECT base_log_odds FROM base) AS base_log_odds
-FROM c
+c AS (SELECT order_id, term, source_feature, feature_value, coefficient * (x - bg) AS contribution FROM contrib),
+local_attr AS (
+  SELECT order_id, term, source_feature, feature_value, contribution,
+    CASE WHEN contribution > 0 THEN 'increases_risk' ELSE 'reduces_risk' END AS direction,
+    abs(contribution) AS abs_contribution,
+    CAST(row_number() OVER (PARTITION BY order_id ORDER BY abs(contribution) DESC NULLS LAST, term) AS INTEGER)
+      AS rank,
+    (SELECT base_log_odds FROM base) AS base_log_odds
+  FROM c
+)"""
+
+EXPLAIN_ORDERS_LINEAR_SQL = f"WITH {LOCAL_ATTRIBUTION_CTE.strip()}\nSELECT * FROM local_attr"
+
+GLOBAL_ATTRIBUTION_IMPORTANCE_SQL = f"""WITH {LOCAL_ATTRIBUTION_CTE.strip()},
+g AS (SELECT term, any_value(source_feature) AS source_feature, avg(abs_contribution) AS mean_abs,
+             avg(contribution) AS mean_signed FROM local_attr GROUP BY term)
+SELECT *, CAST(rank() OVER (ORDER BY mean_abs DESC) AS INTEGER) AS rank FROM g
+"""
+
+TOP_FACTORS_PER_ORDER_SQL = f"""WITH {LOCAL_ATTRIBUTION_CTE.strip()}
+SELECT order_id, rank, term, source_feature, feature_value, contribution, direction FROM local_attr WHERE rank <= 15
+"""
+
+ATTRIBUTION_ADDITIVITY_SQL = f"""WITH {LOCAL_ATTRIBUTION_CTE.strip()},
+per AS (SELECT l.order_id, any_value(l.base_log_odds) AS b0, sum(l.contribution) AS total, any_value(m.margin) AS margin
+        FROM local_attr l JOIN margins m USING (order_id) GROUP BY l.order_id)
+SELECT CAST(count(*) AS BIGINT) AS orders, (SELECT base_log_odds FROM base) AS base_log_odds,
+  1 / (1 + exp(-(SELECT base_log_odds FROM base))) AS base_probability,
+  max(abs(b0 + total - margin)) AS max_gap, COALESCE(max(abs(b0 + total - margin)), 0) <= 1e-5 AS passed
+FROM per
 """
 
 
+def _reason_sql() -> str:
+    parts = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in dc.POLICY_REASONS.items())
+    return f"CASE d.recommended_action {parts} END"
+
+
+DECISION_RECORDS_SQL = f"""WITH {LOCAL_ATTRIBUTION_CTE.strip()},
+lists AS (
+  SELECT order_id,
+    list(term ORDER BY rank) FILTER (WHERE rank <= 15 AND contribution > 0) AS up,
+    list(term ORDER BY rank) FILTER (WHERE rank <= 15 AND contribution < 0) AS down
+  FROM local_attr GROUP BY order_id
+)
+SELECT d.order_id, d.return_probability, d.risk_level, d.recommended_action, d.expected_avoided_return_cost,
+  d.intervention_cost, d.net_expected_value, COALESCE(list_slice(l.up, 1, 5), []) AS raising_terms,
+  COALESCE(list_slice(l.down, 1, 5), []) AS reducing_terms, {_reason_sql()} AS policy_reason
+FROM decided d LEFT JOIN lists l USING (order_id)
+"""
+
+EXPORT_DECISION_DOCUMENTS_SQL = DECISION_RECORDS_SQL
+
+
 def attribution_additivity(spark: SparkSession, root: str) -> DataFrame:
     return at.additivity(attributed_orders(spark, root))
 

@@ -180,3 +180,9 @@ def zero_counts(sql: str) -> str:
             k += 1
         out.append(sql[i:j] + "COALESCE(" + sql[j:k] + ", 0)")
         i = k
+
+
+def hash_unit_sql(seed: str, key: str, salt: str) -> str:
+    """The hashed uniform draw of (seed, key, salt): first 8 hex digits of md5 over 'seed:key:salt' / 2^32."""
+    return (f"(CAST('0x' || substr(md5(concat_ws(':', '{seed}', {key}, '{salt}')), 1, 8) AS BIGINT) "
+            f"/ 4294967296.0e0)")

@@ -337,6 +337,17 @@ def approx_numeric_medians(spark: SparkSession, root: str) -> DataFrame:
     return profiling.approx_medians(cleaning.pre_imputation_rows(tables.raw_orders(spark, root)))
 
 
+INJECT_MISSING_VALUES_SQL = f"""WITH {q.CLEAN_CTE.strip()}
+SELECT order_id,
+  CASE WHEN {q.hash_unit_sql('42', 'order_id', 'product_rating')} >= 0.012 THEN product_rating END AS product_rating,
+  CASE WHEN {q.hash_unit_sql('42', 'order_id', 'delivery_distance_km')} >= 0.008 THEN delivery_distance_km END
+    AS delivery_distance_km,
+  CASE WHEN {q.hash_unit_sql('42', 'order_id', 'discount_pct')} >= 0.006 THEN discount_pct END AS discount_pct,
+  returned
+FROM clean
+"""
+
+
 def inject_missing_values(spark: SparkSession, root: str, seed: int = 42,
                           shares=None) -> DataFrame:
     """Null a fixed share of chosen columns of the clean orders, reproducibly per order."""
@@ -418,6 +429,22 @@ def seeded_order_sample(spark: SparkSession, root: str, n: int = 1000, seed: int
     return seeded_sample(clean_table(spark, root), n, seed)
 
 
+SEEDED_ORDER_SAMPLE_SQL = f"""WITH {q.CLEAN_CTE.strip()}
+SELECT * FROM clean ORDER BY {q.hash_unit_sql('42', 'order_id', 'sample')}, order_id LIMIT 1000
+"""
+
+
+def _metadata_sql() -> str:
+    roles = ", ".join(f"('{c}', '{r}', {i})" for i, (c, r) in enumerate(features.FEATURE_ROLES))
+    return f"""WITH {q.FEATURE_CTE.strip()}
+SELECT column_name, role, (SELECT CAST(count(*) AS BIGINT) FROM features) AS rows, 22 AS columns
+FROM (VALUES {roles}) t(column_name, role, pos) ORDER BY pos
+"""
+
+
+FEATURE_TABLE_METADATA_SQL = _metadata_sql()
+
+
 # ---------------------------------------------------------------- profiles
 
 def dataset_overview(spark: SparkSession, root: str) -> DataFrame:
