@@ -16,7 +16,7 @@ replayed after a failure rewrites its own folder, never appends twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import spec
@@ -206,18 +206,27 @@ def stream_validation(spark: SparkSession, source: str, out_dir: str, checkpoint
             dup = spark.createDataFrame([("duplicate_id", "order_id", batch.count() - n_fresh)],
                                         "rule string, column string, violations bigint")
             counts.unionByName(dup).write.mode("overwrite").parquet(batch_path(partial_dir, batch_id))
+            # Running totals after this batch: partials are 33 rows per batch, so this stays small.
+            running = read_batches(spark, partial_dir).where(F.col("batch_id") <= batch_id)
+            _with_status(running.groupBy("rule", "column").agg(F.sum("violations").cast("bigint").alias("violations"))) \
+                .write.mode("overwrite").parquet(batch_path(f"{out_dir}/totals", batch_id))
         finally:
             batch.unpersist()
 
     return run_batches(src, handle, checkpoint, "append")
 
 
+def _with_status(sums: DataFrame) -> DataFrame:
+    # One row per rule (33 rows): a single-partition window is the right plan here.
+    total = F.sum("violations").over(Window.partitionBy())
+    return sums.withColumn("status", F.when(total == 0, "PASS").otherwise("FAIL"))
+
+
 def validation_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    from pyspark.sql import Window
+    """Counts over every committed batch, with the overall verdict."""
     parts = read_batches(spark, f"{out_dir}/partials")
     sums = parts.groupBy("rule", "column").agg(F.sum("violations").cast("bigint").alias("violations"))
-    total = F.sum("violations").over(Window.partitionBy())
-    return sums.withColumn("status", F.when(total == 0, "PASS").otherwise("FAIL")).orderBy("rule", "column")
+    return _with_status(sums).orderBy("rule", "column")
 
 
 def stream_order_validation(spark: SparkSession, root: str) -> DataFrame:
