@@ -590,3 +590,33 @@ SELECT strftime(s.signup_date, '%Y-%m') AS signup_month, CAST(count(*) AS BIGINT
 FROM clean c LEFT JOIN shoppers s ON c.customer_id = s.customer_id
 GROUP BY 1
 """
+
+
+def product_return_leaders(spark: SparkSession, root: str, min_orders: int = 20) -> DataFrame:
+    """Per product with at least ``min_orders`` clean orders: orders, returns, return rate and the
+    product's catalogue category and stated historical return rate, highest observed rate first.
+
+    Orders are aggregated per product before anything else (map-side
+    combining folds best-selling products inside each task); only the
+    per-product result meets the product dimension.
+    """
+    clean = clean_table(spark, root, ["product_id", "returned"])
+    per_product = clean.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(F.when(F.col("returned") == 1, 1).otherwise(0)).alias("returns")) \
+        .where(F.col("orders") >= F.lit(min_orders))
+    dim = tables.products(spark, root).select(
+        "product_id", F.col("category").alias("catalogue_category"),
+        F.col("product_historical_return_rate").alias("stated_return_rate"))
+    return (per_product.join(dim, "product_id", "left")
+            .select("product_id", "catalogue_category", "orders", F.col("returns").cast("bigint").alias("returns"),
+                    (F.col("returns") / F.col("orders")).alias("return_rate"), "stated_return_rate")
+            .orderBy(F.desc("return_rate"), "product_id"))
+
+
+PRODUCT_RETURN_LEADERS_SQL = f"""WITH {q.CLEAN_CTE.strip()},
+per AS (SELECT product_id, count(*) AS orders, count(*) FILTER (WHERE returned = 1) AS returns
+        FROM clean GROUP BY product_id HAVING count(*) >= 20)
+SELECT per.product_id, p.category AS catalogue_category, CAST(orders AS BIGINT) AS orders,
+  CAST(returns AS BIGINT) AS returns, returns / orders AS return_rate, p.product_historical_return_rate AS stated_return_rate
+FROM per LEFT JOIN products p USING (product_id)
+"""
