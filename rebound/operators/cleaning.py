@@ -1,8 +1,10 @@
 """Cleaning: typing, de-duplication, completeness, imputation, re-derivation.
 
-The order of steps matters and follows the order contract: parse the date,
-keep the earliest-arrived row per order id, drop incomplete rows, impute,
-then recompute the derived columns from the cleaned values.
+The order of steps matters: parse the date, keep the earliest-arrived row
+per order id, drop incomplete rows, impute, then recompute the derived
+columns from the cleaned values.  Because de-duplication comes first, an
+order whose earliest row is unusable is dropped rather than replaced by a
+later copy.
 """
 
 from __future__ import annotations

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-# The 22 columns of the order contract, in their published order.
+# The 22 columns of an order record, in their published order.
 ORDER_COLUMNS = (
     "order_id", "order_date", "customer_id", "product_id", "category",
     "product_price", "product_rating", "product_historical_return_rate",
