@@ -14,11 +14,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import spec
-from .ranking import cumulate
+from .ranking import cumulate, join_on
 
 EPSILON = 2.220446049250313e-16
 
 
+def _sorted(df: DataFrame, cols) -> DataFrame:
+    return df.orderBy(*cols) if cols else df
+
+
 def _ratio(a, b):
     return F.coalesce(F.try_divide(a.cast("double"), b.cast("double")), F.lit(0.0))
 
@@ -65,8 +69,8 @@ def classification_metrics(pred: DataFrame, groups=("model", "split"), threshold
         F.count_if(hit & pos).alias("tp"), F.count_if(hit & ~pos).alias("fp"),
         F.count_if(~hit & pos).alias("fn"), F.count_if(~hit & ~pos).alias("tn"))
     m = threshold_metrics(*[F.col(c) for c in ("tp", "fp", "fn", "tn")])
-    return counts.select(*groups, "tp", "fp", "fn", "tn", *[v.alias(k) for k, v in m.items()]) \
-        .orderBy(*groups)
+    return counts.select(*groups, "tp", "fp", "fn", "tn", *[v.alias(k) for k, v in m.items()])
+        
 
 
 def probability_losses(pred: DataFrame, groups=("model", "split"), p="predicted_probability",
@@ -74,9 +78,9 @@ def probability_losses(pred: DataFrame, groups=("model", "split"), p="predicted_
     groups = list(groups)
     clipped = F.least(F.greatest(F.col(p), F.lit(EPSILON)), F.lit(1.0 - EPSILON))
     q = F.when(_positive(label), clipped).otherwise(F.lit(1.0) - clipped)
-    return usable(pred, p, label).groupBy(*groups).agg(
+    return _sorted(usable(pred, p, label).groupBy(*groups).agg(
         F.avg(-F.ln(q)).alias("log_loss"),
-        F.avg(F.pow(F.col(p) - F.col(label).cast("double"), 2)).alias("brier")).orderBy(*groups)
+        F.avg(F.pow(F.col(p) - F.col(label).cast("double"), 2)).alias("brier")), groups)
 
 
 def ranking_metrics(pred: DataFrame, groups=("model", "split"), p="predicted_probability",
@@ -92,21 +96,21 @@ def ranking_metrics(pred: DataFrame, groups=("model", "split"), p="predicted_pro
         F.count_if(pos).alias("pos"), F.count_if(~pos).alias("neg"))
     cum = cumulate(hist, groups, "_score", ["pos", "neg"], ranges)
     totals = hist.groupBy(*groups).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    joined = cum.join(totals, groups)
+    joined = join_on(cum, totals, groups)
     tp_ge = F.col("P") - F.col("pos_before")
     fp_ge = F.col("N") - F.col("neg_before")
     per = joined.groupBy(*groups).agg(
         F.first("P").alias("positives"), F.first("N").alias("negatives"),
         F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") / F.lit(2.0))).alias("_auc_num"),
         F.sum(F.when(F.col("pos") > 0, F.col("pos") / F.col("P") * tp_ge / (tp_ge + fp_ge))).alias("_ap"))
-    return per.select(
+    return _sorted(per.select(
         *groups, F.col("positives").cast("bigint").alias("positives"),
         F.col("negatives").cast("bigint").alias("negatives"),
         F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                F.col("_auc_num") / (F.col("positives").cast("double") * F.col("negatives")))
         .alias("roc_auc"),
         F.when(F.col("positives") > 0, F.coalesce("_ap", F.lit(0.0))).alias("average_precision"),
-    ).orderBy(*groups)
+    ), groups)
 
 
 def grid_cell(p, count: int):
@@ -177,7 +181,7 @@ def evaluate_at_thresholds(test: DataFrame, chosen: DataFrame, key=("model",),
                            label="returned") -> DataFrame:
     """Test metrics of each key at its own threshold (``chosen``: key..., threshold)."""
     key = list(key)
-    rows = usable(test, p, label).join(F.broadcast(chosen.select(*key, "threshold")), key)
+    rows = join_on(usable(test, p, label), F.broadcast(chosen.select(*key, "threshold")), key)
     hit = F.col(p) >= F.col("threshold")
     pos = _positive(label)
     counts = rows.groupBy(*key, "threshold").agg(
@@ -192,7 +196,7 @@ def evaluate_at_thresholds(test: DataFrame, chosen: DataFrame, key=("model",),
                           m["recall"].alias("recall"), m["f1"].alias("f1"),
                           m["accuracy"].alias("accuracy"), e["net_benefit"].alias("net_benefit"),
                           e["roi"].alias("roi"))
-            .join(rank, key, "left").join(loss, key, "left").orderBy(*key))
+            .transform(lambda d: _sorted(join_on(join_on(d, rank, key, "left"), loss, key, "left"), key)))
 
 
 def frozen_threshold_eval(pred: DataFrame, grid: spec.ThresholdGrid = spec.ThresholdGrid(),

@@ -16,6 +16,13 @@ from pyspark.sql import functions as F
 DEFAULT_RANGES = 32
 
 
+def join_on(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys``; with no keys, ``right`` is the one-row table of a
+    whole-table aggregate and is attached to every row."""
+    keys = list(keys)
+    return left.join(right, keys, how) if keys else left.crossJoin(right)
+
+
 def _split_points(df: DataFrame, parts, value: str, ranges: int) -> DataFrame:
     probs = [i / ranges for i in range(1, ranges)]
     agg = F.percentile_approx(F.col(value), probs, 10000).alias("_splits") if probs else \
@@ -31,7 +38,7 @@ def cumulate(df: DataFrame, parts, value: str, weights, ranges: int = DEFAULT_RA
     parts = list(parts)
     weights = list(weights)
     splits = _split_points(df, parts, value, ranges)
-    ranged = (df.join(splits, parts, "inner") if parts else df.crossJoin(splits)) \
+    ranged = join_on(df, splits, parts) \
         .withColumn("_range", F.size(F.filter("_splits", lambda s: s < F.col(value)))) \
         .drop("_splits")
     inner = Window.partitionBy(*parts, "_range").orderBy(value) \
@@ -43,7 +50,7 @@ def cumulate(df: DataFrame, parts, value: str, weights, ranges: int = DEFAULT_RA
         .rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*parts, "_range", *[
         F.coalesce(F.sum(f"_{w}_tot").over(prior), F.lit(0)).alias(f"_{w}_off") for w in weights])
-    out = ranged.join(F.broadcast(offsets), parts + ["_range"], "inner")
+    out = join_on(ranged, F.broadcast(offsets), parts + ["_range"])
     for w in weights:
         out = out.withColumn(f"{w}_before", F.col(f"_{w}_off") + F.col(f"_{w}_run") - F.col(w))
     return out.drop("_range", *[f"_{w}_run" for w in weights], *[f"_{w}_off" for w in weights])
@@ -83,12 +90,12 @@ def quantiles_from_counts(counts: DataFrame, parts, probs, value: str = "value",
         F.struct(F.lit("lo").alias("side"), F.col("_k_lo").alias("_k")),
         F.struct(F.lit("hi").alias("side"), F.col("_k_hi").alias("_k")))).alias("_t")) \
         .select(*parts, "prob", "_t.side", "_t._k")
-    hits = cum.join(F.broadcast(targets), parts, "inner").where(
+    hits = join_on(cum, F.broadcast(targets), parts).where(
         (F.col("_w_before") <= F.col("_k")) & (F.col("_k") < F.col("_w_before") + F.col("_w")))
     pivot = hits.groupBy(*parts, "prob").agg(
         F.max(F.when(F.col("side") == "lo", F.col(value))).alias("_v_lo"),
         F.max(F.when(F.col("side") == "hi", F.col(value))).alias("_v_hi"))
-    res = prob_df.join(pivot, parts + ["prob"])
+    res = join_on(prob_df, pivot, parts + ["prob"])
     frac = F.col("_h") - F.col("_k_lo")
     return res.select(*parts, "prob",
                       (F.col("_v_lo") + frac * (F.col("_v_hi") - F.col("_v_lo"))).alias("quantile"),

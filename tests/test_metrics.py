@@ -85,3 +85,12 @@ def test_exact_quantiles_match_numpy(spark):
            exact_quantiles(long_values(df, ["x"]), ["column_name"], [0.0, 0.25, 0.5, 0.8, 1.0], ranges=7).collect()}
     for q in (0.0, 0.25, 0.5, 0.8, 1.0):
         assert got[q] == pytest.approx(float(np.quantile(vals, q)))
+
+
+def test_metrics_without_groups(spark):
+    df = spark.createDataFrame([(0, 0.1), (0, 0.4), (1, 0.35), (1, 0.8)], "returned int, predicted_probability double")
+    assert ev.ranking_metrics(df, []).first()["roc_auc"] == pytest.approx(0.75)
+    chosen = spark.createDataFrame([(0.3,)], "threshold double")
+    row = ev.evaluate_at_thresholds(df, chosen, []).first()
+    assert (row["tp"], row["fp"], row["fn"], row["tn"]) == (2, 1, 0, 1)
+    assert row["net_benefit"] == pytest.approx(660.0)
