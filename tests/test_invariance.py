@@ -7,8 +7,13 @@ from rebound.operators import evaluation as ev
 from rebound.sources import tables
 
 
+def _rows(df):
+    # Sums of doubles may differ in the last bits when the summation order changes.
+    return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect())
+
+
 def _same(a, b):
-    return sorted(a.collect()) == sorted(b.collect())
+    return _rows(a) == _rows(b)
 
 
 def test_metrics_survive_repartition(spark, small):
