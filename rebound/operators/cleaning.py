@@ -87,7 +87,8 @@ def median_table(df: DataFrame, numeric=spec.NUMERIC_FEATURES, counts: DataFrame
     numeric = [c for c in numeric if c in df.columns]
     counts = counts if counts is not None else materialize(value_counts(df, numeric, ()))
     mine = counts.where(F.col("column_name").isin(*numeric))
-    med = quantiles_from_counts(mine.where(F.col("num").isNotNull()), ["column_name"], [0.5], "num", "n") \
+    med = quantiles_from_counts(mine.where(F.col("num").isNotNull()), ["column_name"], [0.5], "num", "n",
+                                ranges=None) \
         .select("column_name", F.col("quantile").alias("median"))
     nulls = mine.where(F.col("num").isNull()).groupBy("column_name").agg(F.sum("n").alias("nulls"))
     return (_listed(df.sparkSession, numeric).join(med, "column_name", "left").join(nulls, "column_name", "left")

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_RANGES = 32
+# Up to this many distinct values in total, one ordered scan per part is cheaper than range splitting.
+SMALL_DISTINCT = 1_000_000
 
 
 def join_on(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
@@ -37,6 +39,10 @@ def cumulate(df: DataFrame, parts, value: str, weights, ranges: int = DEFAULT_RA
     """
     parts = list(parts)
     weights = list(weights)
+    if ranges <= 1:
+        # One ordered scan per part: right when each part has few distinct values.
+        w = Window.partitionBy(*parts).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumns({f"{c}_before": F.coalesce(F.sum(c).over(w), F.lit(0)) for c in weights})
     splits = _split_points(df, parts, value, ranges)
     ranged = join_on(df, splits, parts) \
         .withColumn("_range", F.size(F.filter("_splits", lambda s: s < F.col(value)))) \
@@ -76,10 +82,17 @@ def exact_quantiles(long_df: DataFrame, parts, probs, value: str = "value",
 
 
 def quantiles_from_counts(counts: DataFrame, parts, probs, value: str = "value", weight: str = "_w",
-                          ranges: int = DEFAULT_RANGES) -> DataFrame:
-    """Quantiles from one row per distinct (parts, value) with its row count ``weight``."""
+                          ranges: int | None = DEFAULT_RANGES) -> DataFrame:
+    """Quantiles from one row per distinct (parts, value) with its row count ``weight``.
+
+    ``ranges=None`` picks the plan from the size of ``counts`` (pass an
+    already materialised table then): a single ordered scan per part when
+    the distinct values are few, the range-parallel scan otherwise.
+    """
     parts = list(parts)
     counts = counts.select(*parts, value, F.col(weight).alias("_w"))
+    if ranges is None:
+        ranges = 1 if counts.count() <= SMALL_DISTINCT else DEFAULT_RANGES
     cum = cumulate(counts, parts, value, ["_w"], ranges)
     sizes = counts.groupBy(*parts).agg(F.sum("_w").alias("n"))
     prob_df = sizes.withColumn("prob", F.explode(F.array(*[F.lit(float(p)) for p in probs]))) \

@@ -2,6 +2,7 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from rebound.operators import evaluation as ev
 from rebound.operators.ranking import exact_quantiles, long_values
@@ -94,3 +95,14 @@ def test_metrics_without_groups(spark):
     row = ev.evaluate_at_thresholds(df, chosen, []).first()
     assert (row["tp"], row["fp"], row["fn"], row["tn"]) == (2, 1, 0, 1)
     assert row["net_benefit"] == pytest.approx(660.0)
+
+
+def test_single_scan_and_ranged_quantiles_agree(spark):
+    from rebound.operators.ranking import quantiles_from_counts
+    rnd = random.Random(5)
+    rows = [("a" if i % 3 else "b", float(rnd.randint(0, 40)), rnd.randint(1, 4)) for i in range(400)]
+    counts = spark.createDataFrame(rows, "part string, v double, w long").groupBy("part", "v").agg(
+        F.sum("w").alias("w"))
+    one = quantiles_from_counts(counts, ["part"], [0.1, 0.5, 0.9], "v", "w", ranges=1).collect()
+    many = quantiles_from_counts(counts, ["part"], [0.1, 0.5, 0.9], "v", "w", ranges=6).collect()
+    assert sorted(one) == sorted(many)
