@@ -125,7 +125,7 @@ def hit_figures(texts: list[bytes], lexicon: Lexicon) -> np.ndarray:
     return out
 
 
-def learn_lexicon(sample: DataFrame, support: int = 3, share: float = 0.01, purity: float = 0.98, terms: int = 100) -> Lexicon:
+def learn_lexicon(sample: DataFrame, support: int = 3, share: float = 0.03, purity: float = 0.98, terms: int = 100) -> Lexicon:
     """Terms from ``sample(text, label)`` that toxic texts have and hardly any other.
 
     At least ``support`` toxic texts and a ``share`` of all toxic ones must have a term.
