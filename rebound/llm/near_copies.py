@@ -151,16 +151,24 @@ def _similar(common: Column, a: Column, b: Column, percent: int) -> Column:
     return 100 * common >= percent * (a + b - common)
 
 
+def _side(df: DataFrame, x: str) -> DataFrame:
+    """The columns of a node table for one side of a pair; ``set_id`` becomes ``a`` or ``b``."""
+    return df.select(*(F.col(c).alias(x if c == "set_id" else f"{c}_{x}") for c in df.columns))
+
+
+def _may_be_similar(percent: int) -> Column:
+    """Whether sizes and bitmaps of ``a`` and ``b`` allow a link: each odd bucket holds a shingle of only one side."""
+    differ = sum((F.bit_count(F.get("bitmap_a", F.lit(i)).bitwiseXOR(F.get("bitmap_b", F.lit(i))))
+                  for i in range(BITMAP_BITS // 64)), F.lit(0))
+    a, b = F.col("n_shingles_a"), F.col("n_shingles_b")
+    return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & _similar(F.floor((a + b - differ) / 2), a, b, percent)
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the pairs ``(a, b)`` of set names that are linked."""
-    side = lambda df, x: df.select(*(F.col(c).alias(x if c == "set_id" else f"{c}_{x}") for c in df.columns))
-    small = nodes.select("set_id", "n_shingles", "bitmap")
-    differ = F.aggregate(F.zip_with("bitmap_a", "bitmap_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                         F.lit(0), lambda total, x: total + x)
-    total = F.col("n_shingles_a") + F.col("n_shingles_b")
-    most = F.least(F.floor((total - differ) / 2), "n_shingles_a", "n_shingles_b")
+    side, small = _side, nodes.select("set_id", "n_shingles", "bitmap")
     near = stage(pairs.join(side(small, "a"), "a").join(side(small, "b"), "b")
-                 .where(_similar(most, F.col("n_shingles_a"), F.col("n_shingles_b"), percent)).select("a", "b"), "near")
+                 .where(_may_be_similar(percent)).select("a", "b"), "near")
     needed = near.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     keys = stage(needed.join(nodes, "set_id").select("text_key"), "needed")
     sets = (texts.join(broadcast_if_small(keys, keys.count()), "text_key").select("text")
@@ -211,9 +219,10 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 75, frequen
               .select("entry", "set_id", "first", F.coalesce("component", "set_id").alias("component")))
     mixed = stage(placed.selectExpr("*", f"min(component) {same} as low", f"max(component) {same} as high")
                   .where("low < high").drop("low", "high"), "mixed")
-    other = mixed.select("entry", F.col("set_id").alias("b"), F.col("component").alias("other"))
-    across = (mixed.join(other, "entry").where("component < other and first <> set_id and first <> b")
-              .select(F.col("set_id").alias("a"), "b").distinct())
+    mixed = mixed.join(nodes.drop("text_key"), "set_id")
+    across = (_side(mixed, "a").join(_side(mixed, "b"), (F.col("entry_a") == F.col("entry_b"))
+              & (F.col("component_a") < F.col("component_b")) & (F.col("first_a") != F.col("a"))
+              & (F.col("first_a") != F.col("b")) & _may_be_similar(percent)).select("a", "b").distinct())
     more = stage(_verified(across, texts, nodes, width, percent), "links")
     groups = components(links.union(more))
 
