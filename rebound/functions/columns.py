@@ -17,7 +17,7 @@ __all__ = [
 ]
 
 # An order date is 'yyyy-MM-dd' with an optional ' HH:mm:ss' and nothing else.
-DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def col_of(c) -> Column:

@@ -84,7 +84,7 @@ def probability_losses(pred: DataFrame, groups=("model", "split"), p="predicted_
 
 
 def ranking_metrics(pred: DataFrame, groups=("model", "split"), p="predicted_probability",
-                    label="returned", ranges: int = 32) -> DataFrame:
+                    label="returned", ranges: int | None = None) -> DataFrame:
     """Exact ROC-AUC (ties count one half) and step-wise average precision per group.
 
     (groups, positives, negatives, roc_auc, average_precision); AUC is NULL

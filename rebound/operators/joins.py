@@ -19,8 +19,7 @@ def hot_keys(facts: DataFrame, key: str, hot_share: float = 0.01) -> list:
     """Keys whose rows exceed ``hot_share`` of all rows (at most 1 / hot_share keys)."""
     counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = facts.count()
-    limit = max(1, int(1 / hot_share))
-    rows = counts.where(F.col("_n") > F.lit(total * hot_share)).orderBy(F.desc("_n")).limit(limit).collect()
+    rows = counts.where(F.col("_n") > F.lit(total * hot_share)).orderBy(F.desc("_n")).collect()
     return [r[key] for r in rows]
 
 

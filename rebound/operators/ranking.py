@@ -13,9 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_RANGES = 32
-# Up to this many distinct values in total, one ordered scan per part is cheaper than range splitting.
-SMALL_DISTINCT = 1_000_000
+from ..session import materialize
+
+
+def _parallelism(df: DataFrame) -> int:
+    """Ranges per part: as many as the session has shuffle partitions."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def join_on(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
@@ -32,18 +35,15 @@ def _split_points(df: DataFrame, parts, value: str, ranges: int) -> DataFrame:
     return df.groupBy(*parts).agg(agg) if parts else df.agg(agg)
 
 
-def cumulate(df: DataFrame, parts, value: str, weights, ranges: int = DEFAULT_RANGES) -> DataFrame:
+def cumulate(df: DataFrame, parts, value: str, weights, ranges: int | None = None) -> DataFrame:
     """Add ``<w>_before``: the sum of each weight over smaller values in the part.
 
     ``df`` must hold one row per (parts, value); weights are numeric columns.
     """
     parts = list(parts)
     weights = list(weights)
-    if ranges <= 1:
-        # One ordered scan per part: right when each part has few distinct values.
-        w = Window.partitionBy(*parts).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumns({f"{c}_before": F.coalesce(F.sum(c).over(w), F.lit(0)) for c in weights})
-    splits = _split_points(df, parts, value, ranges)
+    # Stored, because approximate quantiles computed twice may differ, and rows and offsets must agree.
+    splits = materialize(_split_points(df, parts, value, ranges or _parallelism(df)))
     ranged = join_on(df, splits, parts) \
         .withColumn("_range", F.size(F.filter("_splits", lambda s: s < F.col(value)))) \
         .drop("_splits")
@@ -71,7 +71,7 @@ def long_values(df: DataFrame, columns, parts=(), name="column_name", value="val
 
 
 def exact_quantiles(long_df: DataFrame, parts, probs, value: str = "value",
-                    ranges: int = DEFAULT_RANGES) -> DataFrame:
+                    ranges: int | None = None) -> DataFrame:
     """Interpolated quantiles (NumPy 'linear') of ``value`` per part.
 
     Returns (parts..., prob, quantile, n).  Parts with no values are absent.
@@ -82,17 +82,10 @@ def exact_quantiles(long_df: DataFrame, parts, probs, value: str = "value",
 
 
 def quantiles_from_counts(counts: DataFrame, parts, probs, value: str = "value", weight: str = "_w",
-                          ranges: int | None = DEFAULT_RANGES) -> DataFrame:
-    """Quantiles from one row per distinct (parts, value) with its row count ``weight``.
-
-    ``ranges=None`` picks the plan from the size of ``counts`` (pass an
-    already materialised table then): a single ordered scan per part when
-    the distinct values are few, the range-parallel scan otherwise.
-    """
+                          ranges: int | None = None) -> DataFrame:
+    """Quantiles from one row per distinct (parts, value) with its row count ``weight``."""
     parts = list(parts)
     counts = counts.select(*parts, value, F.col(weight).alias("_w"))
-    if ranges is None:
-        ranges = 1 if counts.count() <= SMALL_DISTINCT else DEFAULT_RANGES
     cum = cumulate(counts, parts, value, ["_w"], ranges)
     sizes = counts.groupBy(*parts).agg(F.sum("_w").alias("n"))
     prob_df = sizes.withColumn("prob", F.explode(F.array(*[F.lit(float(p)) for p in probs]))) \

@@ -351,7 +351,7 @@ FROM clean
 def inject_missing_values(spark: SparkSession, root: str, seed: int = 42,
                           shares=None) -> DataFrame:
     """Null a fixed share of chosen columns of the clean orders, reproducibly per order."""
-    from ..operators.synthetic import inject_missing
+    from ..operators.missing import inject_missing
     shares = shares or {"product_rating": 0.012, "delivery_distance_km": 0.008, "discount_pct": 0.006}
     return inject_missing(clean_table(spark, root, ["order_id", *shares, "returned"]), shares, seed) \
         .select("order_id", "product_rating", "delivery_distance_km", "discount_pct", "returned")
@@ -556,18 +556,6 @@ def approx_distinct_by_month(spark: SparkSession, root: str) -> DataFrame:
     return profiling.approx_distinct_by_month(clean_table(spark, root, ["order_date", "customer_id", "product_id"]))
 
 
-
-def generate_synthetic_orders(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    """Synthetic orders as large as the given tables: as many orders as raw order
-    records, customers as the customer dimension and products as the product dimension."""
-    from ..operators.synthetic import generate_orders
-    n_orders = tables.raw_orders(spark, root).count()
-    n_customers = tables.shoppers(spark, root).count()
-    n_products = tables.products(spark, root).count()
-    _, _, generated = generate_orders(spark, n_orders, n_customers, n_products, seed)
-    return generated
-
-
 def return_rate_by_signup_cohort(spark: SparkSession, root: str) -> DataFrame:
     """Orders, customers and return rate by the month the ordering customer signed up.
 

@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder named by ``spark.checkpoint.dir``.
 
-    The cluster's setting wins.  Only when it is unset (a local session) is a
-    fresh folder created and registered, so checkpoints and stage outputs
+    The cluster's setting wins.  If it is unset, a local session gets a fresh
+    folder and a cluster gets an error, so checkpoints and stage outputs
     always land somewhere every executor can read.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = sc.getCheckpointDir()
+    if not root and not sc.master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="rebound-")
     if not sc.getCheckpointDir():

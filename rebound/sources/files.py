@@ -31,7 +31,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     """
     df.write.mode("overwrite").option("header", True) \
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False) \
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path)
+        .option("escape", '"').option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
 
 
 def read_orders_csv(spark: SparkSession, path: str, schema=RAW_ORDER_SCHEMA) -> DataFrame:
@@ -42,7 +42,8 @@ def read_orders_csv(spark: SparkSession, path: str, schema=RAW_ORDER_SCHEMA) ->
     """
     _require(spark, path)
     return (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path))
+            .option("multiLine", True).option("escape", '"')
+            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]").csv(path))
 
 
 def read_orders_parquet(spark: SparkSession, path: str, schema=RAW_ORDER_SCHEMA) -> DataFrame:

@@ -1,32 +1,14 @@
 import math
 
-import pytest
 from pyspark.sql import functions as F
 
-from rebound import spec
 from rebound.operators import profiling
 from rebound.operators.cleaning import pre_imputation_rows
-from rebound.operators.synthetic import generate_orders, inject_missing
+from rebound.operators.missing import inject_missing
 from rebound.plans import orders
 from rebound.sources import tables
 
 
-def test_generated_orders_shape_and_label(spark):
-    customers, products, generated = generate_orders(spark, 20000, 2000, 500, seed=7)
-    assert generated.columns == list(spec.ORDER_COLUMNS)
-    stats = generated.agg(F.count("*").alias("n"), F.avg("returned").alias("rate"),
-                          F.countDistinct("order_id").alias("ids"), F.min("order_date").alias("lo"),
-                          F.max("order_date").alias("hi")).first()
-    assert stats["n"] == 20000 and stats["ids"] == 20000
-    assert 0.12 < stats["rate"] < 0.35
-    assert stats["lo"].year == 2025 and stats["hi"].year == 2025
-    again = generate_orders(spark, 20000, 2000, 500, seed=7)[2]
-    assert sorted(generated.limit(50).collect()) == sorted(
-        again.join(generated.limit(50).select("order_id"), "order_id", "left_semi").collect())
-    with pytest.raises(ValueError):
-        generate_orders(spark, 0, 10, 10)
-
-
 def test_injected_missing_shares(spark, small):
     clean = orders.clean_raw_orders(spark, small)
     shares = {"product_rating": 0.2, "discount_pct": 0.05}

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rebound import spec
+from rebound.functions import parse_order_date
 from rebound.operators import cleaning, features, quality
 from rebound.sources.tables import RAW_ORDER_SCHEMA
 
@@ -102,3 +103,8 @@ def test_splits_partition_and_fail_on_gaps(spark, small):
     assert sum(r["rows"] for r in rows) == split.count()
     with pytest.raises(features.SplitError):
         features.check_splits(split.where(F.col("split") != "validation"))
+
+
+def test_date_followed_by_line_break_is_no_date(spark):
+    rows = spark.createDataFrame([("2025-01-02",), ("2025-01-02\n",)], "order_date string")
+    assert [r[0] is None for r in rows.select(parse_order_date("order_date")).collect()] == [False, True]

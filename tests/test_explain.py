@@ -98,3 +98,9 @@ def test_top_factors_keep_n_per_order(spark, small):
     top = at.top_factors(attributed, 10)
     sizes = {r["n"] for r in top.groupBy("order_id").agg(F.count("*").alias("n")).collect()}
     assert sizes == {10}
+
+
+def test_missing_gap_does_not_pass(spark):
+    attributed = spark.createDataFrame([(0.1, None, [])],
+                                       "base_log_odds double, margin double, attributions array<struct<contribution: double>>")
+    assert not at.additivity(attributed).first()["passed"]

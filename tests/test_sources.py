@@ -1,3 +1,5 @@
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,3 +40,11 @@ def test_json_lines_keep_nulls(spark, scratch):
     assert '"p":null' in text and "NaN" not in text
     back = files.read_json_lines(spark, path, "order_id string, p double, tier string")
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_csv_copy_keeps_line_breaks_and_fractions(spark, scratch):
+    # A made-up row whose text holds a line break and quotes.
+    schema = "order_id string, ingested_at timestamp_ntz"
+    rows = spark.createDataFrame([('a "b"\nc', datetime(2025, 1, 2, 3, 4, 5, 678901))], schema)
+    files.write_csv(rows, f"{scratch}/csv")
+    assert files.read_orders_csv(spark, f"{scratch}/csv", rows.schema).collect() == rows.collect()
