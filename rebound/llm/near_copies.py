@@ -156,10 +156,10 @@ def _side(df: DataFrame, x: str) -> DataFrame:
     return df.select(*(F.col(c).alias(x if c == "set_id" else f"{c}_{x}") for c in df.columns))
 
 
-def _may_be_similar(percent: int) -> Column:
+def _may_be_similar(percent: int, longs: int = BITMAP_BITS // 64) -> Column:
     """Whether sizes and bitmaps of ``a`` and ``b`` allow a link: each odd bucket holds a shingle of only one side."""
     differ = sum((F.bit_count(F.get("bitmap_a", F.lit(i)).bitwiseXOR(F.get("bitmap_b", F.lit(i))))
-                  for i in range(BITMAP_BITS // 64)), F.lit(0))
+                  for i in range(longs)), F.lit(0))
     a, b = F.col("n_shingles_a"), F.col("n_shingles_b")
     return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & _similar(F.floor((a + b - differ) / 2), a, b, percent)
 
@@ -180,7 +180,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, width: int,
             .where(_similar(common, F.size("shingles_a"), F.size("shingles_b"), percent)).select("a", "b"))
 
 
-def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 75, frequent: int = 50) -> DataFrame:
+def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 75, frequent: int = 12) -> DataFrame:
     """Group the texts of ``docs(doc_id, text)`` that are linked directly or through others.
 
     Args:
@@ -200,8 +200,8 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 75, frequen
                     "times array<long>"), "members")
     often = (members.where("shared is not null").select(F.explode(F.arrays_zip("shared", "times")).alias("s"))
              .groupBy("s.shared").agg(F.sum("s.times").alias("times")).where(F.col("times") >= frequent)
-             .orderBy(F.desc("times"), "shared").limit(FREQUENT_LIMIT).select("shared").toPandas())
-    often = spark.sparkContext.broadcast(np.sort(often["shared"].to_numpy(dtype=np.int64).view(np.uint64)))
+             .orderBy(F.desc("times"), "shared").limit(FREQUENT_LIMIT).select("shared").toArrow())
+    often = spark.sparkContext.broadcast(np.sort(often["shared"].to_numpy().view(np.uint64)))
     nodes = stage(members.where("set_id is not null").groupBy("set_id").agg(
         F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n_shingles"),
         F.first("bitmap").alias("bitmap")), "nodes")
@@ -219,10 +219,11 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 75, frequen
               .select("entry", "set_id", "first", F.coalesce("component", "set_id").alias("component")))
     mixed = stage(placed.selectExpr("*", f"min(component) {same} as low", f"max(component) {same} as high")
                   .where("low < high").drop("low", "high"), "mixed")
-    mixed = mixed.join(nodes.drop("text_key"), "set_id")
+    # A bitmap folded by exclusive or is the bitmap of fewer buckets; it keeps the many rows here short.
+    folded = F.array(*(F.expr(" ^ ".join(f"bitmap[{i + 4 * j}]" for j in range(BITMAP_BITS // 256))) for i in range(4)))
+    mixed = mixed.drop("first").join(nodes.select("set_id", "n_shingles", folded.alias("bitmap")), "set_id")
     across = (_side(mixed, "a").join(_side(mixed, "b"), (F.col("entry_a") == F.col("entry_b"))
-              & (F.col("component_a") < F.col("component_b")) & (F.col("first_a") != F.col("a"))
-              & (F.col("first_a") != F.col("b")) & _may_be_similar(percent)).select("a", "b").distinct())
+              & (F.col("component_a") < F.col("component_b")) & _may_be_similar(percent, 4)).select("a", "b").distinct())
     more = stage(_verified(across, texts, nodes, width, percent), "links")
     groups = components(links.union(more))
 
