@@ -25,7 +25,7 @@ from rebound.llm import words
 from rebound.llm.tables import read, stage
 
 #: Words whose counts are sent to the tasks, 16 bytes each; the others' counts are joined.
-SENT_WORDS = 1_000_000
+SENT_WORDS = 300_000
 CLASSES = 16
 BUCKETS = 4096
 TEMPLATES = 3
@@ -202,8 +202,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     learned = docs.where(~F.col("held_out"))
     counts = stage(learned.select("text").mapInArrow(_count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    sent = counts.orderBy(F.desc("n"), "key").limit(SENT_WORDS).toPandas()
-    vocabulary = Vocabulary(sent["key"].to_numpy(np.int64).view(np.uint64), sent["n"].to_numpy(np.int64), tokens, distinct)
+    sent = counts.orderBy(F.desc("n"), "key").limit(SENT_WORDS).toArrow()
+    vocabulary = Vocabulary(sent["key"].to_numpy().view(np.uint64), sent["n"].to_numpy(), tokens, distinct)
     weights = train(learned, vocabulary)
     context = spark.sparkContext
     kind = docs.schema["doc_id"].dataType.simpleString()
