@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebound.llm import words
-from rebound.llm.tables import read, stage
+from rebound.llm.tables import most_frequent, read, stage
 
-#: Words whose counts are sent to the tasks, 16 bytes each; the others' counts are joined.
+#: Most words whose counts are sent to the tasks, 16 bytes each; the others' counts are joined.
 SENT_WORDS = 300_000
 CLASSES = 16
 BUCKETS = 4096
@@ -202,7 +202,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     learned = docs.where(~F.col("held_out"))
     counts = stage(learned.select("text").mapInArrow(_count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    sent = counts.orderBy(F.desc("n"), "key").limit(SENT_WORDS).toArrow()
+    sent = most_frequent(counts, "n", SENT_WORDS).toArrow().sort_by("key")
     vocabulary = Vocabulary(sent["key"].to_numpy().view(np.uint64), sent["n"].to_numpy(), tokens, distinct)
     weights = train(learned, vocabulary)
     context = spark.sparkContext

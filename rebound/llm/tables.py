@@ -33,6 +33,22 @@ def broadcast_if_small(df: DataFrame, rows: int, limit: int = BROADCAST_ROWS) ->
     return F.broadcast(df) if rows <= limit else df
 
 
+def most_frequent(counts: DataFrame, n: str, limit: int) -> DataFrame:
+    """The rows of ``counts`` with the highest positive ``n``, at most ``limit`` of them.
+
+    Rows are told apart by the size class of ``n``, so no sort is needed and rows with equal ``n`` are
+    treated alike.  A class that does not fit whole is left out.
+    """
+    size = F.floor(4 * F.log2(n))
+    least, total = None, 0
+    for row in counts.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
+        total += row["count"]
+        if total > limit:
+            break
+        least = row["size"]
+    return counts.where(F.lit(False) if least is None else size >= least)
+
+
 def spread_hash(*columns: Column) -> Column:
     """A non-negative hash of the columns for dealing rows out evenly."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 1)
