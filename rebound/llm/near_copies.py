@@ -27,7 +27,10 @@ from rebound.llm import words
 from rebound.llm.components import components
 from rebound.llm.tables import broadcast_if_small, read, stage
 
+#: Bitmaps have at least this many bits, and more for larger sets.
 BITMAP_BITS = 1024
+#: 64-bit parts to which bitmaps are folded where very many rows carry them.
+FOLDED = 4
 #: At most this many frequent shingles are told to the tasks (8 bytes each).  The
 #: choice affects only how fast the join is: any set of them gives the same links.
 FREQUENT_LIMIT = 1_000_000
@@ -53,8 +56,13 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
-    """Bits that tell, for each hash bucket, whether an odd number of shingles fell in it."""
-    odd = np.bincount((shingles % np.uint64(BITMAP_BITS)).astype(np.int64), minlength=BITMAP_BITS) & 1
+    """Bits that tell, for each hash bucket, whether an odd number of shingles fell in it.
+
+    There are at least as many buckets as shingles, a power of two: folding the
+    halves by exclusive or gives the bitmap of half as many buckets.
+    """
+    bits = max(BITMAP_BITS, 1 << (len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -156,19 +164,27 @@ def _side(df: DataFrame, x: str) -> DataFrame:
     return df.select(*(F.col(c).alias(x if c == "set_id" else f"{c}_{x}") for c in df.columns))
 
 
-def _may_be_similar(percent: int, longs: int = BITMAP_BITS // 64) -> Column:
-    """Whether sizes and bitmaps of ``a`` and ``b`` allow a link: each odd bucket holds a shingle of only one side."""
-    differ = sum((F.bit_count(F.get("bitmap_a", F.lit(i)).bitwiseXOR(F.get("bitmap_b", F.lit(i))))
-                  for i in range(longs)), F.lit(0))
+def _may_be_similar(percent: int, differ: Column) -> Column:
+    """Whether the sizes of ``a`` and ``b`` and the number of bits in which their bitmaps differ allow a link.
+
+    Each such bit stands for a shingle that only one side has.
+    """
     a, b = F.col("n_shingles_a"), F.col("n_shingles_b")
     return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & _similar(F.floor((a + b - differ) / 2), a, b, percent)
 
 
+def _bits_apart() -> Column:
+    """Bits in which whole bitmaps differ; the longer one, of sets near in size, is folded once."""
+    return F.expr("""aggregate(sequence(0, least(size(bitmap_a), size(bitmap_b)) - 1), 0, (n, i) -> n + bit_count(
+        bitmap_a[i] ^ if(size(bitmap_a) > size(bitmap_b), bitmap_a[i + size(bitmap_b)], 0L)
+        ^ bitmap_b[i] ^ if(size(bitmap_b) > size(bitmap_a), bitmap_b[i + size(bitmap_a)], 0L)))""")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the pairs ``(a, b)`` of set names that are linked."""
     side, small = _side, nodes.select("set_id", "n_shingles", "bitmap")
     near = stage(pairs.join(side(small, "a"), "a").join(side(small, "b"), "b")
-                 .where(_may_be_similar(percent)).select("a", "b"), "near")
+                 .where(_may_be_similar(percent, _bits_apart())).select("a", "b"), "near")
     needed = near.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     keys = stage(needed.join(nodes, "set_id").select("text_key"), "needed")
     sets = (texts.join(broadcast_if_small(keys, keys.count()), "text_key").select("text")
@@ -219,11 +235,13 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 75, frequen
               .select("entry", "set_id", "first", F.coalesce("component", "set_id").alias("component")))
     mixed = stage(placed.selectExpr("*", f"min(component) {same} as low", f"max(component) {same} as high")
                   .where("low < high").drop("low", "high"), "mixed")
-    # A bitmap folded by exclusive or is the bitmap of fewer buckets; it keeps the many rows here short.
-    folded = F.array(*(F.expr(" ^ ".join(f"bitmap[{i + 4 * j}]" for j in range(BITMAP_BITS // 256))) for i in range(4)))
+    # Folded bitmaps keep the many rows here short.
+    folded = F.expr(f"""transform(sequence(0, {FOLDED - 1}), k -> aggregate(
+        sequence(k, size(bitmap) - 1, {FOLDED}), 0L, (x, i) -> x ^ bitmap[i]))""")
+    apart = sum((F.bit_count(F.get("bitmap_a", F.lit(i)).bitwiseXOR(F.get("bitmap_b", F.lit(i)))) for i in range(FOLDED)), F.lit(0))
     mixed = mixed.drop("first").join(nodes.select("set_id", "n_shingles", folded.alias("bitmap")), "set_id")
     across = (_side(mixed, "a").join(_side(mixed, "b"), (F.col("entry_a") == F.col("entry_b"))
-              & (F.col("component_a") < F.col("component_b")) & _may_be_similar(percent, 4)).select("a", "b").distinct())
+              & (F.col("component_a") < F.col("component_b")) & _may_be_similar(percent, apart)).select("a", "b").distinct())
     more = stage(_verified(across, texts, nodes, width, percent), "links")
     groups = components(links.union(more))
 
