@@ -99,3 +99,15 @@ def nan_aware(df, c: str) -> Column:
     if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
         return nan_to_null(c)
     return F.col(c)
+
+
+def strict_json_object(text):
+    """``text`` if it is one JSON object with nothing after it, else NULL.
+
+    Parsers stop at the end of the first value.  Inside an array and inside an
+    object, no text after the value leaves both valid with one element.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = named.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(listed.isNotNull() & alone & F.json_object_keys(text).isNotNull(), text)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import spec
+from ..functions.columns import strict_json_object
 from .decisions import decide
 from .scorecard import Scorecard, score
 
@@ -21,24 +22,24 @@ NUMBER_FEATURES = spec.NUMERIC_FEATURES
 _RAW_SCHEMA = "struct<" + ",".join(f"`{c}`:string" for c in spec.MODEL_FEATURES) + ">"
 
 
-def _kind(body, field: str):
-    """First character of the field's JSON value: '"' text, '-' or a digit a number,
-    'n' null, 't'/'f' boolean, '[' or '{' composite; '' when the key is absent."""
-    return F.regexp_extract(body, '"' + field + r'"\s*:\s*(.)', 1)
+#: JSON numbers as text, also where a number was sent in quotes.
+_NUMBER = r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*\z"
+
+
+def _kind(parsed, field: str):
+    """Type of a top-level field, like STRING, BIGINT or VOID for a null; NULL when the key is absent."""
+    return F.schema_of_variant(F.try_variant_get(parsed, f"$.{field}", "variant"))
 
 
 def parse_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     """Add typed feature columns and ``errors`` (sorted failing fields, or ['body'])."""
-    b = F.col(body)
-    keys = F.json_object_keys(b)
-    raw = F.from_json(b, _RAW_SCHEMA)
-    df = requests.withColumn("_keys", keys).withColumn("_raw", raw)
+    df = requests.withColumn("_object", strict_json_object(F.col(body)))
+    df = df.withColumns({"_parsed": F.try_parse_json("_object"), "_raw": F.from_json("_object", _RAW_SCHEMA)})
     checks = {}
     typed = {}
     for c in NUMBER_FEATURES:
-        kind = _kind(b, c)
         text = F.col("_raw")[c]
-        number_like = kind.rlike(r'^[-0-9"]$')
+        number_like = _kind(F.col("_parsed"), c).rlike("^(STRING|BIGINT|DECIMAL|DOUBLE|FLOAT)") & text.rlike(_NUMBER)
         x = F.when(number_like, text.try_cast("double"))
         finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
         lo, hi = spec.REQUEST_BOUNDS[c]
@@ -50,14 +51,14 @@ def parse_requests(requests: DataFrame, body: str = "body") -> DataFrame:
         checks[c] = F.coalesce(ok, F.lit(False))
         typed[c] = F.when(checks[c], x.cast("int") if c in spec.INTEGER_FEATURES else x)
     for c in TEXT_FEATURES:
-        ok = (_kind(b, c) == '"') & F.col("_raw")[c].isNotNull()
+        ok = (_kind(F.col("_parsed"), c) == "STRING") & F.col("_raw")[c].isNotNull()
         checks[c] = F.coalesce(ok, F.lit(False))
         typed[c] = F.when(checks[c], F.col("_raw")[c])
     failing = F.array_compact(F.array(*[F.when(~checks[c], F.lit(c)) for c in sorted(checks)]))
-    errors = F.when(F.col("_keys").isNull(), F.array(F.lit("body"))).otherwise(failing)
+    errors = F.when(F.col("_object").isNull(), F.array(F.lit("body"))).otherwise(failing)
     out = df.withColumn("errors", errors).withColumn("valid", F.size("errors") == 0)
     out = out.withColumns({c: F.when(F.col("valid"), typed[c]) for c in spec.MODEL_FEATURES})
-    return out.drop("_keys", "_raw")
+    return out.drop("_object", "_parsed", "_raw")
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:

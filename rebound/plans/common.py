@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from .. import spec
 from ..operators.cleaning import clean_orders
 from ..operators.decisions import decide
-from ..operators.features import build_features
+from ..operators.features import build_features, guard_columns
 from ..operators.scorecard import Scorecard, score
 from ..session import materialize
 from ..sources import tables
@@ -20,6 +20,8 @@ def clean_table(spark: SparkSession, root: str, columns=None) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """Features of the cleaned orders; fails if the stored orders lack a column or hold post-event ones."""
+    guard_columns(tables.as_stored(spark, root, "shop_orders"))
     return build_features(clean_table(spark, root))
 
 

@@ -20,11 +20,11 @@ from .common import clean_table, feature_table
 
 def validate_raw_orders(spark: SparkSession, root: str) -> DataFrame:
     """Rule-by-rule findings over the raw order table with an overall verdict."""
-    return quality.validate_orders(tables.raw_orders(spark, root))
+    return quality.validate_orders(tables.as_stored(spark, root, "shop_orders"))
 
 
 def check_order_schema(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_schema(tables.raw_orders(spark, root))
+    return quality.check_schema(tables.as_stored(spark, root, "shop_orders"))
 
 
 def count_duplicate_order_ids(spark: SparkSession, root: str) -> DataFrame:

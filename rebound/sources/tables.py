@@ -76,6 +76,16 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name, SCHEMAS[name])
 
 
+def as_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A named input table with just the columns that its files have; declared ones get their declared types.
+
+    Checks of the columns need this, since ``load`` adds missing columns as NULL and hides others.
+    """
+    declared = {f.name: f for f in SCHEMAS[name]}
+    stored = read_table(spark, root, name).schema
+    return read_table(spark, root, name, T.StructType([declared.get(f.name, f) for f in stored]))
+
+
 def raw_orders(spark, root):
     return load(spark, root, "shop_orders")
 

@@ -57,13 +57,14 @@ def test_reply_checks(spark):
         (6, "O6", "template", "MONITOR", None, ok.replace('[{"factor": "quantity", "direction": "reduces_risk", '
                                                           '"impact": "-0.1"}]', '"quantity"')),
         (7, "O7", "template", "MONITOR", None, ok.replace(', "caveat": "c"', "")),
+        (8, "O8", "template", "MONITOR", None, ok + " thanks"),
         (1, "O1", "template", "MONITOR", None, ok),
     ]
     df = spark.createDataFrame(rows, "reply_id long, order_id string, mode string, sent_action string, "
                                      "replied_at timestamp_ntz, reply string")
     got = {r["reply_id"]: list(r["errors"]) for r in nr.check_replies(df).collect()}
     assert got == {1: [], 2: ["action_changed"], 3: ["unparseable"], 4: ["extra:tone"], 5: ["bad_direction"],
-                   6: ["key_factors_not_list"], 7: ["missing:caveat"]}
+                   6: ["key_factors_not_list"], 7: ["missing:caveat"], 8: ["unparseable"]}
 
 
 def test_scorecard_round_trip(spark, small, scratch):

@@ -34,14 +34,18 @@ def test_request_rules(spark, small):
         (8, _body(quantity=1.5)),
         (9, _body(product_price="2499.0", extra_key="x")),
         (10, _body(category="Card")),
+        (11, '{"cart": {"category": 5}, ' + _body()[1:]),
+        (12, _body() + " {}"),
+        (13, _body() + ", {}"),
+        (14, _body(quantity="1d")),
         (1, _body()),
     ]
     df = spark.createDataFrame([(i, None, "web", None, b) for i, b in bodies],
                                "request_id long, received_at timestamp_ntz, client string, order_ref string, body string")
     out = {r["request_id"]: r for r in rq.predict_requests(df, frozen_card(spark, small)).collect()}
-    assert len(out) == 10
+    assert len(out) == 14
     errs = {k: list(v["errors"]) for k, v in out.items()}
     assert errs == {1: [], 2: ["customer_age"], 3: ["quantity"], 4: ["category"], 5: ["product_rating"],
-                    6: ["discount_pct"], 7: ["body"], 8: ["quantity"], 9: [], 10: []}
+                    6: ["discount_pct"], 7: ["body"], 8: ["quantity"], 9: [], 10: [], 11: [], 12: ["body"], 13: ["body"], 14: ["quantity"]}
     assert out[1]["risk_level"] in ("HIGH", "MEDIUM", "LOW") and 0 < out[1]["return_probability"] < 1
     assert out[2]["return_probability"] is None
