@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from rebound.llm import words
 from rebound.llm.components import components
-from rebound.llm.tables import broadcast_if_small, read, stage
+from rebound.llm.tables import broadcast_if_small, most_frequent, read, stage
 
 #: Bitmaps have at least this many bits, and more for larger sets.
 BITMAP_BITS = 1024
@@ -66,9 +66,11 @@ def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
+def signatures(shingles: np.ndarray, frequent: np.ndarray, bits: int, percent: int) -> np.ndarray:
     """Index entries of a sorted shingle set; linked sets share at least one.
 
+    ``frequent`` holds the sorted first ``bits`` bits of the frequent shingles.
+
     A linked set lacks at most ``n * (100 - percent) / 100`` of the ``n`` shingles,
     so one more single shingle than that is enough.  If there are too few rare
     ones, classes of frequent shingles follow; within a class of ``c`` shingles
@@ -79,8 +81,8 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.n
     n = len(shingles)
     missing = n - -(-percent * n // 100)
     if len(frequent):
-        at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
-        common = frequent[at] == shingles
+        start = shingles >> np.uint64(64 - bits)
+        common = frequent[np.minimum(np.searchsorted(frequent, start), len(frequent) - 1)] == start
     else:
         common = np.zeros(n, dtype=bool)
     single = shingles[~common][: missing + 1]
@@ -103,26 +105,71 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.n
 def _profile(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, maps, seen = [], [], [], {}
+            sizes, ids, maps = [], [], []
             for _, _, texts in words.slices(batch.column("text")):
                 for s in shingle_sets(texts, width):
                     sizes.append(len(s))
                     ids.append(set_id(s) if len(s) else None)
                     maps.append(parity_bitmap(s) if len(s) else None)
-                    if len(s):
-                        seen.setdefault(ids[-1], s)
-            shingle, times = np.unique(np.concatenate([*seen.values(), np.zeros(0, np.uint64)]), return_counts=True)
-            shared = times > 1
-            none = [None] * (len(sizes) - 1)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                pa.array(maps, pa.list_(pa.int64())),
-                pa.array([shingle[shared].view(np.int64), *none][: len(sizes)], pa.list_(pa.int64())),
-                pa.array([times[shared], *none][: len(sizes)], pa.list_(pa.int64()))],
-                names=["doc_id", "text_key", "n_shingles", "set_id", "bitmap", "shared", "times"])
+                pa.array(maps, pa.list_(pa.int64()))], names=["doc_id", "text_key", "n_shingles", "set_id", "bitmap"])
     return run
 
 
+def _carriers(width: int, bits: int, enough: int):
+    """Pack each batch's shingles into one binary value a bucket, as 4 bytes a shingle and carrier.
+
+    The first ``bits - 24`` bits of a shingle are its bucket, the next 24 are stored, and 8 bits tell the
+    sets that carry it apart.  More than ``enough`` carriers a batch add nothing and are left out.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen, found = set(), [np.zeros(0, dtype=np.uint64)]
+            for _, _, texts in words.slices(batch.column("text")):
+                for s in shingle_sets(texts, width):
+                    if len(s) > 2 and (name := set_id(s)) not in seen:
+                        seen.add(name)
+                        found.append((s >> np.uint64(64 - bits) << np.uint64(8)) + np.uint64(name & 255))
+            keys = np.unique(np.concatenate(found))
+            shingle = keys >> np.uint64(8)
+            more = np.zeros(len(keys), dtype=bool)
+            more[enough:] = shingle[enough:] == shingle[:-enough]
+            keys = keys[~more]
+            bucket = (keys >> np.uint64(32)).astype(np.int64)
+            edges = np.flatnonzero(np.diff(bucket, prepend=-1))
+            offsets = np.append(edges, len(keys)).astype(np.int32) * 4
+            packed = pa.Array.from_buffers(pa.binary(), len(edges), [
+                None, pa.py_buffer(offsets), pa.py_buffer(keys.astype(np.uint32))])
+            yield pa.RecordBatch.from_arrays([pa.array(bucket[edges]), packed], names=["bucket", "carriers"])
+    return run
+
+
+def _often(enough: int):
+    """Of a bucket's shingles, those with at least ``enough`` different carriers."""
+    def run(table: pa.Table) -> pa.Table:
+        keys = np.frombuffer(b"".join(table["carriers"].to_pylist()), dtype=np.uint32)
+        keys, rows = np.unique(keys, return_counts=True)
+        shingle, first, carriers = np.unique(keys >> 8, return_index=True, return_counts=True)
+        often = carriers >= enough
+        start = (table["bucket"][0].as_py() << 24) + shingle[often].astype(np.int64)
+        return pa.table({"start": start, "times": np.add.reduceat(rows, first)[often]})
+    return run
+
+
+def frequent_shingles(texts: DataFrame, total: int, width: int, enough: int) -> tuple[np.ndarray, int]:
+    """The first bits of shingles that at least ``enough`` different sets carry, sorted, and how many bits.
+
+    All texts count.  The bits grow with ``total``, the number of shingles, so that few share their first
+    bits and a bucket keeps its size.
+    """
+    bits = 24 + max(1, total.bit_length() - 18)
+    counts = stage(texts.select("text").mapInArrow(_carriers(width, bits, enough), "bucket long, carriers binary")
+                   .groupBy("bucket").applyInArrow(_often(enough), "start long, times long"), "frequent")
+    found = most_frequent(counts, "times", FREQUENT_LIMIT).select("start").toArrow()["start"].to_numpy()
+    return np.sort(found.astype(np.uint64)), bits
+
+
 def _index(width: int, percent: int, frequent):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,7 +179,7 @@ def _index(width: int, percent: int, frequent):
                 for s in shingle_sets(texts, width):
                     if len(s) > 2 and (name := set_id(s)) not in seen:  # smaller sets are linked only if equal
                         seen.add(name)
-                        entries.append(signatures(s, frequent.value, percent))
+                        entries.append(signatures(s, *frequent.value, percent))
                         ids.append(np.full(len(entries[-1]), name, dtype=np.int64))
                 if ids:
                     yield pa.RecordBatch.from_arrays(
@@ -212,12 +259,9 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 75, frequen
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     members = stage(texts.mapInArrow(_profile(width), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
-                    "text_key long, n_shingles long, set_id long, bitmap array<long>, shared array<long>, "
-                    "times array<long>"), "members")
-    often = (members.where("shared is not null").select(F.explode(F.arrays_zip("shared", "times")).alias("s"))
-             .groupBy("s.shared").agg(F.sum("s.times").alias("times")).where(F.col("times") >= frequent)
-             .orderBy(F.desc("times"), "shared").limit(FREQUENT_LIMIT).select("shared").toArrow())
-    often = spark.sparkContext.broadcast(np.sort(often["shared"].to_numpy().view(np.uint64)))
+                    "text_key long, n_shingles long, set_id long, bitmap array<long>"), "members")
+    total = members.agg(F.sum("n_shingles")).first()[0] or 0
+    often = spark.sparkContext.broadcast(frequent_shingles(texts, total, width, frequent))
     nodes = stage(members.where("set_id is not null").groupBy("set_id").agg(
         F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n_shingles"),
         F.first("bitmap").alias("bitmap")), "nodes")
