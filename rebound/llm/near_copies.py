@@ -34,6 +34,8 @@ FOLDED = 4
 #: At most this many frequent shingles are told to the tasks (8 bytes each).  The
 #: choice affects only how fast the join is: any set of them gives the same links.
 FREQUENT_LIMIT = 1_000_000
+#: Shingles are packed for counting when a task holds this many.
+PACKED_SHINGLES = 1 << 20
 
 
 def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
@@ -117,31 +119,38 @@ def _profile(width: int):
     return run
 
 
+def _pack(found: list[np.ndarray], enough: int) -> pa.RecordBatch:
+    """One binary value a bucket, of 4 bytes a shingle and carrier; more than ``enough`` carriers add nothing."""
+    keys = np.unique(np.concatenate(found))
+    more = np.zeros(len(keys), dtype=bool)
+    more[enough:] = keys[enough:] >> np.uint64(8) == keys[:-enough] >> np.uint64(8)
+    keys = keys[~more]
+    bucket = (keys >> np.uint64(32)).astype(np.int64)
+    edges = np.flatnonzero(np.diff(bucket, prepend=-1))
+    offsets = np.append(edges, len(keys)).astype(np.int32) * 4
+    packed = pa.Array.from_buffers(pa.binary(), len(edges), [None, pa.py_buffer(offsets), pa.py_buffer(keys.astype(np.uint32))])
+    return pa.RecordBatch.from_arrays([pa.array(bucket[edges]), packed], names=["bucket", "carriers"])
+
+
 def _carriers(width: int, bits: int, enough: int):
-    """Pack each batch's shingles into one binary value a bucket, as 4 bytes a shingle and carrier.
+    """The shingles of all sets by bucket, with 8 bits that tell the sets apart.
 
-    The first ``bits - 24`` bits of a shingle are its bucket, the next 24 are stored, and 8 bits tell the
-    sets that carry it apart.  More than ``enough`` carriers a batch add nothing and are left out.
+    The first ``bits - 24`` bits of a shingle are its bucket, the next 24 are stored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen, found = set(), [np.zeros(0, dtype=np.uint64)]
+            seen, found, held = set(), [], 0
             for _, _, texts in words.slices(batch.column("text")):
                 for s in shingle_sets(texts, width):
                     if len(s) > 2 and (name := set_id(s)) not in seen:
                         seen.add(name)
                         found.append((s >> np.uint64(64 - bits) << np.uint64(8)) + np.uint64(name & 255))
-            keys = np.unique(np.concatenate(found))
-            shingle = keys >> np.uint64(8)
-            more = np.zeros(len(keys), dtype=bool)
-            more[enough:] = shingle[enough:] == shingle[:-enough]
-            keys = keys[~more]
-            bucket = (keys >> np.uint64(32)).astype(np.int64)
-            edges = np.flatnonzero(np.diff(bucket, prepend=-1))
-            offsets = np.append(edges, len(keys)).astype(np.int32) * 4
-            packed = pa.Array.from_buffers(pa.binary(), len(edges), [
-                None, pa.py_buffer(offsets), pa.py_buffer(keys.astype(np.uint32))])
-            yield pa.RecordBatch.from_arrays([pa.array(bucket[edges]), packed], names=["bucket", "carriers"])
+                        held += len(s)
+                if held >= PACKED_SHINGLES:
+                    yield _pack(found, enough)
+                    found, held = [], 0
+            if found:
+                yield _pack(found, enough)
     return run
 
 
