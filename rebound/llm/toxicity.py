@@ -125,10 +125,25 @@ def hit_figures(texts: list[bytes], lexicon: Lexicon) -> np.ndarray:
     return out
 
 
-def learn_lexicon(sample: DataFrame, support: int = 3, share: float = 0.03, purity: float = 0.98, terms: int = 100) -> Lexicon:
+def chance(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
+    """How likely it is that so many of a term's texts, or more, are toxic if the term has nothing to do with it."""
+    logs = np.concatenate([[0], np.cumsum(np.log(np.arange(1, n_toxic + n_clean + 1)))])
+    ways = lambda n, k: logs[n] - logs[k] - logs[n - k]
+    both, out = toxic + clean, np.zeros(len(toxic))
+    for i in range(int(clean.max(initial=-1)) + 1):
+        at = np.flatnonzero((clean >= i) & (both - i <= n_toxic))
+        out[at] += np.exp(ways(n_toxic, both[at] - i) + ways(n_clean, i) - ways(n_toxic + n_clean, both[at]))
+    return out
+
+
+def learn_lexicon(sample: DataFrame, purity: float = 0.9, false: float = 0.01) -> Lexicon:
     """Terms from ``sample(text, label)`` that toxic texts have and hardly any other.
 
-    At least ``support`` toxic texts and a ``share`` of all toxic ones must have a term.
+    Args:
+        purity: share of a term's texts that must be toxic.
+        false: share of the chosen terms that may stand in toxic texts by chance.
+
+    A term is tested on its own texts, so those of a language with few toxic texts are found as well.
 
     Word beginnings are counted too.  Of a term and its beginnings the shortest pure one is kept, unless all
     its words are one and the same.
@@ -147,20 +162,29 @@ def learn_lexicon(sample: DataFrame, support: int = 3, share: float = 0.03, puri
         yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array([toxic[x] for x in names], pa.int64()),
                                           pa.array([clean[x] for x in names], pa.int64())], names=["term", "toxic", "clean"])
 
-    totals = sample.mapInArrow(count, "term string, toxic long, clean long").groupBy("term").agg(
-        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    least = max(support, share * sample.where("label = 1").count())
-    pure = totals.where((F.col("toxic") >= least) & (F.col("toxic") >= purity * (F.col("toxic") + F.col("clean"))))
-    rows = {r["term"]: r["toxic"] for r in pure.orderBy(F.desc("toxic"), F.length("term"), "term").limit(20 * terms).collect()}
-    chosen: list[str] = []
+    totals = stage(sample.mapInArrow(count, "term string, toxic long, clean long").groupBy("term").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "terms")
+    n_toxic, n_clean = sample.agg(F.count_if(F.col("label") != 0), F.count_if(F.col("label") == 0)).first()
+    pure = totals.where((F.col("toxic") > 1) & (F.col("toxic") >= purity * (F.col("toxic") + F.col("clean")))).toArrow()
+    toxic = pure["toxic"].to_numpy()
+    odds = chance(toxic, pure["clean"].to_numpy(), n_toxic, n_clean)
+    # The largest set of terms of which no more than the given share is expected to be there by chance.
+    allowed = false * np.arange(1, len(odds) + 1) / max(totals.count(), 1)
+    least = np.sort(odds)[np.sort(odds) <= allowed].max(initial=-1)
+    rows = {t: int(n) for t, n, p in zip(pure["term"].to_pylist(), toxic, odds, strict=True) if p <= least}
+    largest = Counter()
+    for word in (x for x in rows if not x.endswith("*")):
+        for stem in {f"{word[:n]}*" for n in range(SHORTEST, LONGEST_STEM + 1)}:
+            largest[stem] = max(largest[stem], rows[word])
+    chosen: set[str] = set()
     for term in sorted(rows, key=lambda x: (len(x), x)):
         stem = term.rstrip("*")
         if any(f"{stem[:n]}*" in chosen for n in range(SHORTEST, len(stem) + 1)):
             continue
-        if term.endswith("*") and any(rows.get(w, 0) >= 0.9 * rows[term] for w in rows if not w.endswith("*") and w.startswith(stem)):
+        if term.endswith("*") and largest[term] >= 0.9 * rows[term]:
             continue
-        chosen.append(term)
-    return Lexicon(sorted(chosen, key=lambda x: -rows[x])[:terms])
+        chosen.add(term)
+    return Lexicon(sorted(chosen))
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 30, ridge: float = 0.01) -> np.ndarray:

@@ -170,3 +170,11 @@ def test_scores_on_held_out_labels(spark):
 def test_misspelled_terms_match():
     lexicon = toxicity.Lexicon(["grobnik", "zlox*"])
     assert [lexicon.match(w) for w in (b"grobnik", b"grubnik", b"grobnk", b"zloxen", b"grab")] == [2, 1, 1, 2, 0]
+
+
+def test_insult_of_a_small_language_is_learnt(spark):
+    # Made-up labelled texts: most toxic ones hold one invented insult, eight hold another.
+    rows = [(f"text{i % 50} {'vlurpo' if i < 8 else 'grobnik'} more", 1) for i in range(300)]
+    rows += [(f"text{i % 50} and more", 0) for i in range(900)] + [("once grobling", 1), ("twice grobling", 1)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, label int"))
+    assert [lexicon.match(w) for w in (b"grobnik", b"vlurpo", b"text7", b"more", b"twice")] == [2, 2, 0, 0, 0]
