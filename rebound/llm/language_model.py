@@ -142,20 +142,19 @@ def _summed(texts: DataFrame, task, width: int) -> np.ndarray:
     return total.reshape(-1, width)
 
 
-def train(texts: DataFrame, vocabulary: Vocabulary, rounds: int = 2, share: int = 24, rate: float = 1.0) -> np.ndarray:
+def train(texts: DataFrame, vocabulary: Vocabulary, rounds: int = 2, rate: float = 1.0) -> np.ndarray:
     """Weights per feature bucket and class, from ``texts(text)``.
 
-    All texts count for the start.  Each gradient round then takes another one of ``share`` equal parts of
-    the texts, as stochastic training does.  A bucket's step is its mean gradient, shrunk while it has few tokens.
+    All texts count for the start and for each gradient round.  A bucket's step is its mean gradient, shrunk
+    while it has few tokens.
     """
     context = texts.sparkSession.sparkContext
     sent, prior = context.broadcast(vocabulary), np.exp(vocabulary.prior)
     seen = _summed(texts.select("text"), _meetings(sent), CLASSES)
     smooth = (seen + 5 * prior) / (seen.sum(axis=1, keepdims=True) + 5)
     weights = (np.log(smooth / prior) / 2).astype(np.float32)
-    for i in range(rounds):
-        part = texts.where(F.pmod(F.xxhash64("text"), F.lit(share)) == i).select("text")
-        total = _summed(part, _gradient(sent, context.broadcast(weights)), CLASSES + 1)
+    for _ in range(rounds):
+        total = _summed(texts.select("text"), _gradient(sent, context.broadcast(weights)), CLASSES + 1)
         mean = total[:, :CLASSES] / (total[:, CLASSES:] + 20)
         weights = weights + (rate * np.clip(mean / np.sqrt(prior), -1, 1)).astype(np.float32)
     return weights

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from rebound.llm import (
@@ -151,6 +152,20 @@ def test_language_model_probabilities(spark, docs):
     assert all(r["score"] < 0 for r in got)
 
 
+def test_every_text_takes_part_in_the_gradient(spark, monkeypatch):
+    table = spark.createDataFrame([(f"{w} {w} more",) for w in WORDS[:40]], "text string")
+    vocabulary = language_model.Vocabulary(language_model.token_keys([b"more"])[0][:1], np.array([40]), 160, 42)
+    summed, tokens = language_model._summed, []
+
+    def watched(texts, task, width):
+        total = summed(texts, task, width)
+        tokens.append(total[:, -1].sum() if width > language_model.CLASSES else total.sum())
+        return total
+
+    monkeypatch.setattr(language_model, "_summed", watched)
+    language_model.train(table, vocabulary)
+    assert tokens == [160 * language_model.TEMPLATES] * 3
+
 def test_scores_on_held_out_labels(spark):
     # Made-up labelled texts: an invented insult makes a text toxic, shouting makes it junk.
     rows = []
