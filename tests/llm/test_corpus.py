@@ -140,6 +140,13 @@ def test_page_text_by_markup_and_by_repetition(spark):
     assert got[8] == "T\na b\nc" and got[9] == ""
 
 
+def test_notice_on_few_pages_of_a_large_host_is_dropped(spark):
+    notice = "<div>This offer of the shop ends on the last day of May</div>"
+    pages = [(i, "http://big.example/", f"<div>Page {i} tells {WORDS[i % 400]}</div>{notice if i % 400 == 0 else ''}") for i in range(2000)]
+    pages += [(i, "http://small.example/", f"<div>Page {i} tells more</div>{notice}") for i in (2000, 2001)]
+    got = page_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).where("text like '%offer%'")
+    assert sorted(r["page_id"] for r in got.collect()) == [2000, 2001]
+
 def test_language_model_probabilities(spark, docs):
     import math
     held = docs.selectExpr("doc_id", "text", "coalesce(doc_id, 0) = 9 as held_out")
