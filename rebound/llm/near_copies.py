@@ -263,7 +263,7 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 75, frequen
     Returns one row per row of ``docs``: ``doc_id``, ``text_key`` (a hash of the text), ``n_shingles`` and
     ``component_id``, the smallest ``doc_id`` of the group.  A text that is null or has no words has no
     shingles and is a group of its own.  Rows with a null ``doc_id`` take part; a group of only such rows
-    has a null ``component_id``.  Repeated rows come back repeated.  Other columns are ignored.
+    has a null ``component_id``.  ``component_key`` is the ``text_key`` of the row with that id.  Repeated rows come back repeated.  Other columns are ignored.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
@@ -300,29 +300,33 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 75, frequen
 
     group = F.coalesce("component", "set_id")
     placed = members.join(groups, members["set_id"] == groups["node"], "left").withColumn("component", group)
-    least = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    least = placed.where("component is not null").groupBy("component").agg(F.min(F.struct(
+        F.col("doc_id").isNull(), F.col("doc_id").alias("id"), F.col("text_key").alias("key"))).alias("least"))
     return placed.join(least, "component", "left").select(
-        "doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "text_key", "n_shingles", F.coalesce("least.id", "doc_id").alias("component_id"),
+        F.coalesce("least.key", "text_key").alias("component_key"))
 
 
 def keep_one_copy(docs: DataFrame, **options: int) -> DataFrame:
     """The rows of ``docs``, with all their columns, without near copies of others.
 
     Of each group the row with the smallest ``doc_id`` stays; rows with a null id go if their group has
-    another.  Repeated rows become one.
+    another.  Repeated rows become one.  Different texts stay, also under one id or without any.
     """
     groups = near_copy_groups(docs, **options)
-    extra = stage(groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("extra_id"), F.col("text_key").alias("extra_key")).distinct(), "copies")
-    same = F.xxhash64(docs["text"]).eqNullSafe(F.col("extra_key")) & docs["doc_id"].eqNullSafe(F.col("extra_id"))
-    left = docs.join(broadcast_if_small(extra, extra.count()), same, "left_anti")
-    twice = stage(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").count().where(
-        "count > 1").select(F.col("doc_id").alias("twice")), "repeated")
+    first = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_key") == F.col("component_key"))
+
+    def of(rows: DataFrame) -> Column:
+        return F.xxhash64(docs["text"]).eqNullSafe(rows["key"]) & docs["doc_id"].eqNullSafe(rows["id"])
+
+    names = F.col("doc_id").alias("id"), F.col("text_key").alias("key")
+    extra = stage(groups.where(~first).select(*names).distinct(), "copies")
+    left = docs.join(broadcast_if_small(extra, extra.count()), of(extra), "left_anti")
+    twice = stage(groups.where(first).groupBy(*names).count().where("count > 1").drop("count"), "repeated")
     if twice.isEmpty():
         return left
-    again = left["doc_id"].eqNullSafe(F.col("twice"))
     known = broadcast_if_small(twice, twice.count())
-    return left.join(known, again, "left_anti").union(left.join(known, again, "left_semi").dropDuplicates(["doc_id"]))
+    return left.join(known, of(twice), "left_anti").union(left.join(known, of(twice), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:

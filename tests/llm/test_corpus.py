@@ -57,6 +57,14 @@ def test_one_copy_of_each_group_stays(docs):
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 5, 6, 7, 9, 11, 12]
 
 
+def test_different_texts_stay_without_ids_or_under_one(spark):
+    texts = [" ".join(WORDS[i: i + 50]) for i in (0, 100, 200, 300)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3] + " end"), (None, None), (None, "")]
+    kept = near_copies.keep_one_copy(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    near = [r for r in kept if r["text"] and r["text"].startswith(texts[3])]
+    assert len(near) == 1
+    assert sorted(map(_key, (r for r in kept if r not in near))) == sorted(map(_key, [*rows[:2], rows[3], *rows[6:]]))
+
 def test_benchmark_overlap_matches_search(spark, docs):
     # Made-up items: a passage of the long text, a short one, one without words, one with a null text.
     items = [(1, " ".join(_words(LONG)[100:120])), (2, "TWO words"), (3, "..."), (4, None), (5, "absent " + BASE)]
