@@ -43,6 +43,8 @@ class Lexicon:
         # Each term's letters and length: a word that differs in more cannot match.
         self.letters = letter_sets([t.rstrip("*").encode() for t in terms])
         self.open = np.array([t.endswith("*") for t in terms], dtype=bool)
+        # Two words with one edit between them share a form: the word itself or without one letter.
+        self.forms = {form for t in terms if len(t) >= FUZZY and not t.endswith("*") for form in shortened(t)}
         self.seen: dict[bytes, int] = {}
 
     def possible(self, sets: np.ndarray) -> np.ndarray:
@@ -71,6 +73,8 @@ class Lexicon:
                 break
         if node is not None and ("$" in node or "*" in node):
             return 2
+        if self.forms.isdisjoint(shortened(word)):
+            return 0
         # Each state is a trie node with the edit distances of its prefix to the word's prefixes.
         states = [(self.root, list(range(len(word) + 1)))]
         while states:
@@ -87,6 +91,11 @@ class Lexicon:
         return 0
 
 
+def shortened(word: str) -> list[str]:
+    """The word, and the word without each of its letters."""
+    return [word, *(word[:i] + word[i + 1:] for i in range(len(word)))]
+
+
 def letter_sets(terms: list[bytes]) -> np.ndarray:
     """The letters of each word as bits."""
     w = words.split([b" ".join(terms)], GAP) if terms else words.split([b""], GAP)
