@@ -5,7 +5,7 @@ near such an entity can reveal it too, like a name that keeps appearing beside o
 address.  How much a term reveals is measured over the corpus: its pointwise mutual
 information with the entity, as a share of the entity's whole information content.
 At 1 the term names the entity as surely as the entity itself; terms above a
-threshold are treated as personal data where they stand near the entity.
+threshold are treated as personal data wherever they stand in a text with the entity.
 """
 
 from __future__ import annotations
@@ -85,13 +85,23 @@ def _nearby(width: int) -> Column:
                     xxhash64(right(z.around.before, 15), left(z.around.after, 15)) as context))))""")
 
 
+def _mentions() -> Column:
+    """Every place in ``text`` of the lower-case ``terms`` outside ``spans``, as spans of kind ``TERM``."""
+    gap = _GAP.replace("\\", "\\\\")
+    return F.expr(f"""filter(aggregate(split(text, '(?<={gap})|(?={gap})'),
+        struct(0L as upto, cast(array() as array<struct<start: bigint, kind: int, end: bigint, value: string>>) as found),
+        (done, x) -> struct(done.upto + length(x) as upto, if(array_contains(terms, lower(x)), concat(done.found, array(struct(
+            done.upto as start, {TERM} as kind, done.upto + length(x) as end, lower(x) as value))), done.found) as found),
+        done -> done.found), t -> not exists(spans, o -> t.start < o.end and t.end > o.start))""")
+
+
 def personal_spans(docs: DataFrame, share: float = 0.9, support: int = 3, reach: int = 80) -> DataFrame:
     """Spans of personal data in each text of ``docs(doc_id, text)``.
 
     Args:
         share: information about an entity, of all there is, from which on a term counts as disclosing it.
         support: different surroundings in which term and entity must appear together.
-        reach: characters before and after an entity in which terms are looked at.
+        reach: characters before and after an entity in which disclosing terms are learnt; they are found in whole texts.
 
     Returns one row per row of ``docs``: ``doc_id``, ``text_key`` (a hash of the text) and ``spans``, structs
     ``(start, kind, end, value)`` in code points, end exclusive, by start; ``kind`` is the place in
@@ -124,10 +134,12 @@ def personal_spans(docs: DataFrame, share: float = 0.9, support: int = 3, reach:
     content = F.log(total / F.col("with_entity"))
     mutual = F.log(F.col("both") * total / (F.greatest("with_term", "both") * F.col("with_entity")))
     disclosing = stage(scored.where((content > 0) & (mutual >= share * content)).select("entity", "term"), "disclosing")
-    added = near.join(broadcast_if_small(disclosing, disclosing.count()), ["entity", "term"]).groupBy(
-        "doc_id", "text_key").agg(F.collect_set(F.struct(
-            "start", F.lit(TERM).alias("kind"), "end", F.col("term").alias("value"))).alias("more"))
-    added = added.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "more")
+    held = stage(base.select("text_key", F.explode("spans.value").alias("entity")).distinct().join(
+        broadcast_if_small(disclosing, disclosing.count()), "entity").groupBy("text_key").agg(
+        F.collect_set("term").alias("terms")), "held")
+    added = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"), "text").join(
+        broadcast_if_small(held, held.count(), 100_000), F.col("key") == F.col("text_key")).withColumn(
+        "spans", entity_spans()).select("id", "key", _mentions().alias("more")).dropDuplicates(["id", "key"])
     joined = base.join(added, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")), "left")
     return joined.select("doc_id", "text_key", F.array_sort(F.concat(
         "spans", F.coalesce("more", F.array()))).alias("spans"))

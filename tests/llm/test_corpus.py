@@ -114,6 +114,14 @@ def test_term_that_names_an_entity_is_personal(spark):
     assert not any({"writes", "about", "things"} & {s["value"] for s in r["spans"]} for r in found)
 
 
+def test_disclosing_term_is_replaced_in_the_whole_text(spark):
+    # An invented name beside an invented address, and again far away from it.
+    far = " ".join(WORDS[100:200])
+    rows = [(i, f"{WORDS[i]} {WORDS[i + 1]} Zebedee writes from z@mail.example about {WORDS[i + 2]} é {far} ZEBEDEE, again") for i in range(5)]
+    rows += [(i, f"{WORDS[i]} writes about many things again from {WORDS[i + 1]} {far}") for i in range(10, 60)]
+    clean = personal_data.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id < 5").collect()
+    assert all("zebedee" not in r["text"].lower() and r["text"].endswith(f"{far} [term], again") for r in clean)
+
 def test_mix_reaches_targets_in_any_order(spark):
     rows = [(i, "w " * (1 + i * 37 % 50), None if i % 5 == 0 else f"s{i % 5}") for i in range(2000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
