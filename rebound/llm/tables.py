@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from rebound.session import new_run_dir, table_path
 
 #: A side of at most this many rows may be broadcast; larger ones are joined with a shuffle.
 BROADCAST_ROWS = 1_000_000
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -25,7 +28,18 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{new_run_dir(spark, name)}/table"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove what ``stage`` wrote for these tables in this run; nothing may read them any more."""
+    for table in tables:
+        path = _folders.pop(table, None)
+        if path:
+            where = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            where.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
 
 
 def broadcast_if_small(df: DataFrame, rows: int, limit: int = BROADCAST_ROWS) -> DataFrame:
