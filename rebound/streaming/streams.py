@@ -3,10 +3,9 @@
 * Requests and replies are de-duplicated by key with Spark's streaming
   ``dropDuplicates`` (state in the checkpoint), then scored or checked
   statelessly; each micro-batch writes a scored and a quarantine folder.
-* The keyed upsert keeps, per order id, the earliest-arrived row as a
-  streaming aggregation; each batch writes the versions that changed.
-* Daily counts apply the upsert's changes as retract/insert deltas, so a
-  late correction moves an order between days instead of counting twice.
+* Daily counts follow the keyed table of orders: each change adds the new
+  version of an order and takes back the one it replaces, so a late
+  correction moves an order between days instead of counting twice.
 * Validation counts are per-batch partial sums plus a per-batch record of
   first-seen order ids, so repeats across batches are counted once.
 
@@ -29,6 +28,7 @@ from ..plans import order_sql as q
 from ..session import new_run_dir
 from ..sources import tables
 from .engine import batch_path, read_batches, read_stream, run_batches
+from .order_table import is_complete, stream_upserts
 
 QUARANTINE_COLUMNS = ("request_id", "valid", "errors", "body", "received_at", "client")
 
@@ -101,20 +101,7 @@ def stream_reply_checks(spark: SparkSession, root: str) -> DataFrame:
     return read_batches(spark, f"{run}/out/checked").select("reply_id", "order_id", "valid", "errors")
 
 
-# ---------------------------------------------------------------- keyed upsert and daily counts
-
-_VERSION_FIELDS = ("order_date", "customer_id", "product_id", "returned", "ingested_at")
-
-
-def _current(df: DataFrame) -> DataFrame:
-    """Per order id, the row with the smallest ingest_seq (as a struct column ``v``)."""
-    return df.groupBy("order_id").agg(F.min(F.struct("ingest_seq", *_VERSION_FIELDS)).alias("v"))
-
-
-def _complete(v):
-    return parse_order_date(v["order_date"]).isNotNull() & v["customer_id"].isNotNull() & \
-        v["product_id"].isNotNull() & v["returned"].isNotNull()
-
+# ---------------------------------------------------------------- daily counts
 
 def _day_delta(v, sign: int):
     day = F.to_date(parse_order_date(v["order_date"]))
@@ -124,42 +111,22 @@ def _day_delta(v, sign: int):
                     (F.when(late, 1).otherwise(0) * sign).alias("late_orders"))
 
 
-def stream_upserts(spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files: int | None = None):
-    """Merge arriving raw orders into ``out_dir/versions`` keyed by order id (earliest arrival wins)
-    and keep per-day order, return and late counts as deltas in ``out_dir/day_deltas``."""
-    src = read_stream(spark, source, tables.RAW_ORDER_SCHEMA, max_files)
-    updates = _current(src.where(F.col("order_id").isNotNull()))
-    versions_dir, deltas_dir = f"{out_dir}/versions", f"{out_dir}/day_deltas"
-
-    def handle(batch: DataFrame, batch_id: int):
-        batch.write.mode("overwrite").parquet(batch_path(versions_dir, batch_id))
-        new = spark.read.parquet(batch_path(versions_dir, batch_id))
-        earlier = read_batches(spark, versions_dir, before=batch_id)
-        if earlier is not None:
-            prev = _current(earlier.select("order_id", "v.*").join(new.select("order_id"), "order_id", "left_semi")) \
-                .withColumnRenamed("v", "p")
-            joined = new.join(prev, "order_id", "left")
-        else:
-            joined = new.withColumn("p", F.lit(None).cast(new.schema["v"].dataType))
-        changed = joined.where(F.col("p").isNull() | (F.col("v.ingest_seq") < F.col("p.ingest_seq")))
-        deltas = changed.select(F.array_compact(F.array(
-            F.when(_complete(F.col("v")), _day_delta(F.col("v"), 1)),
-            F.when(F.col("p").isNotNull() & _complete(F.col("p")), _day_delta(F.col("p"), -1)))).alias("d")) \
+def _count_days(out_dir: str):
+    """Keep what each batch of changed orders adds to and takes from the days."""
+    def handle(changes: DataFrame, number: int, batch: str) -> None:
+        changes.select(F.array_compact(F.array(
+            F.when(is_complete(F.col("v")), _day_delta(F.col("v"), 1)),
+            F.when(is_complete(F.col("replaced")), _day_delta(F.col("replaced"), -1)))).alias("d")) \
             .select(F.inline("d")).groupBy("order_day").agg(
                 F.sum("orders").alias("orders"), F.sum("returns").alias("returns"),
-                F.sum("late_orders").alias("late_orders"))
-        deltas.write.mode("overwrite").parquet(batch_path(deltas_dir, batch_id))
+                F.sum("late_orders").alias("late_orders")) \
+            .write.mode("overwrite").parquet(batch_path(f"{out_dir}/day_deltas", number))
+    return handle
 
-    return run_batches(updates, handle, checkpoint, "update")
 
-
-def upsert_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    versions = read_batches(spark, f"{out_dir}/versions")
-    cur = _current(versions.select("order_id", "v.*"))
-    return cur.select("order_id", F.col("v.ingest_seq").alias("ingest_seq"),
-                      parse_order_date(F.col("v.order_date")).alias("order_date"),
-                      F.col("v.customer_id").alias("customer_id"), F.col("v.returned").alias("returned"),
-                      _complete(F.col("v")).alias("complete"))
+def stream_day_counts(spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files: int | None = None):
+    """Keep the table of orders and, per order day, the counts of orders, returns and late arrivals."""
+    return stream_upserts(spark, source, out_dir, checkpoint, max_files, [_count_days(out_dir)])
 
 
 def daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -170,15 +137,9 @@ def daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
             .where(F.col("orders") != 0).orderBy("order_day"))
 
 
-def upsert_orders_by_arrival(spark: SparkSession, root: str) -> DataFrame:
-    run = new_run_dir(spark, "order-upsert")
-    stream_upserts(spark, f"{root.rstrip('/')}/shop_orders.parquet", f"{run}/out", f"{run}/checkpoint")
-    return upsert_table(spark, f"{run}/out")
-
-
 def stream_daily_order_counts(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "daily-counts")
-    stream_upserts(spark, f"{root.rstrip('/')}/shop_orders.parquet", f"{run}/out", f"{run}/checkpoint")
+    stream_day_counts(spark, f"{root.rstrip('/')}/shop_orders.parquet", f"{run}/out", f"{run}/checkpoint")
     return daily_counts(spark, f"{run}/out")
 
 
@@ -236,13 +197,6 @@ def stream_order_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 # DuckDB restatements of the streams' final results (the equivalent batch computations).
-UPSERT_ORDERS_BY_ARRIVAL_SQL = f"""WITH {q.PARSED_CTE.strip()}
-SELECT order_id, ingest_seq, order_date, customer_id, returned,
-  order_date IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL AND returned IS NOT NULL AS complete
-FROM parsed WHERE order_id IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingest_seq) = 1
-"""
-
 STREAM_DAILY_ORDER_COUNTS_SQL = f"""WITH {q.PARSED_CTE.strip()},
 firsts AS (
   SELECT * FROM parsed WHERE order_id IS NOT NULL
