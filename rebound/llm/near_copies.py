@@ -11,7 +11,9 @@ Candidates pass an upper bound from parity bitmaps before their sets are compare
 Copies with the same shingle set are one node of the join throughout, and each
 index entry first meets only one partner.  Only texts that this leaves in
 different groups are then compared with each other, so a large group of
-near copies costs about one comparison a text.
+near copies costs about one comparison a text.  Texts of different groups that
+share many entries meet at the first of them: a pair is passed over where both
+sides also share an entry shortly before.
 """
 
 from __future__ import annotations
@@ -25,12 +27,14 @@ from pyspark.sql import functions as F
 
 from rebound.llm import words
 from rebound.llm.components import components
-from rebound.llm.tables import broadcast_if_small, most_frequent, read, stage
+from rebound.llm.tables import broadcast_if_small, most_frequent, read, release, stage
 
 #: Bitmaps have at least this many bits, and more for larger sets.
 BITMAP_BITS = 1024
 #: 64-bit parts to which bitmaps are folded where very many rows carry them.
 FOLDED = 4
+#: So many earlier index entries of a set are looked at to tell whether a pair has met before.
+EARLIER = 6
 #: At most this many frequent shingles are told to the tasks (8 bytes each).  The
 #: choice affects only how fast the join is: any set of them gives the same links.
 FREQUENT_LIMIT = 1_000_000
@@ -51,6 +55,11 @@ def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
     return out
 
 
+def only_equal(percent: int) -> int:
+    """Sets of up to this size are linked with equal sets only."""
+    return (percent - 1) // (100 - percent) if percent < 100 else 1 << 62
+
+
 def set_id(shingles: np.ndarray) -> int:
     """A 64-bit name of a shingle set."""
     total = words.mix(shingles).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(shingles))
@@ -132,7 +141,7 @@ def _pack(found: list[np.ndarray], enough: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(bucket[edges]), packed], names=["bucket", "carriers"])
 
 
-def _carriers(width: int, bits: int, enough: int):
+def _carriers(width: int, bits: int, enough: int, alone: int):
     """The shingles of all sets by bucket, with 8 bits that tell the sets apart.
 
     The first ``bits - 24`` bits of a shingle are its bucket, the next 24 are stored.
@@ -142,7 +151,7 @@ def _carriers(width: int, bits: int, enough: int):
             seen, found, held = set(), [], 0
             for _, _, texts in words.slices(batch.column("text")):
                 for s in shingle_sets(texts, width):
-                    if len(s) > 2 and (name := set_id(s)) not in seen:
+                    if len(s) > alone and (name := set_id(s)) not in seen:
                         seen.add(name)
                         found.append((s >> np.uint64(64 - bits) << np.uint64(8)) + np.uint64(name & 255))
                         held += len(s)
@@ -166,16 +175,17 @@ def _often(enough: int):
     return run
 
 
-def frequent_shingles(texts: DataFrame, total: int, width: int, enough: int) -> tuple[np.ndarray, int]:
+def frequent_shingles(texts: DataFrame, total: int, width: int, enough: int, alone: int) -> tuple[np.ndarray, int]:
     """The first bits of shingles that at least ``enough`` different sets carry, sorted, and how many bits.
 
     All texts count.  The bits grow with ``total``, the number of shingles, so that few share their first
     bits and a bucket keeps its size.
     """
     bits = 24 + max(1, total.bit_length() - 18)
-    counts = stage(texts.select("text").mapInArrow(_carriers(width, bits, enough), "bucket long, carriers binary")
+    counts = stage(texts.select("text").mapInArrow(_carriers(width, bits, enough, alone), "bucket long, carriers binary")
                    .groupBy("bucket").applyInArrow(_often(enough), "start long, times long"), "frequent")
     found = most_frequent(counts, "times", FREQUENT_LIMIT).select("start").toArrow()["start"].to_numpy()
+    release(counts)
     return np.sort(found.astype(np.uint64)), bits
 
 
@@ -186,7 +196,7 @@ def _index(width: int, percent: int, frequent):
             for _, _, texts in words.slices(batch.column("text")):
                 ids, entries = [], []
                 for s in shingle_sets(texts, width):
-                    if len(s) > 2 and (name := set_id(s)) not in seen:  # smaller sets are linked only if equal
+                    if len(s) > only_equal(percent) and (name := set_id(s)) not in seen:
                         seen.add(name)
                         entries.append(signatures(s, *frequent.value, percent))
                         ids.append(np.full(len(entries[-1]), name, dtype=np.int64))
@@ -248,8 +258,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, width: int,
             .groupBy("set_id").agg(F.first("shingles").alias("shingles")))
     sets = stage(sets, "sets")
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return (near.join(side(sets, "a"), "a").join(side(sets, "b"), "b")
-            .where(_similar(common, F.size("shingles_a"), F.size("shingles_b"), percent)).select("a", "b"))
+    links = stage(near.join(side(sets, "a"), "a").join(side(sets, "b"), "b")
+                  .where(_similar(common, F.size("shingles_a"), F.size("shingles_b"), percent)).select("a", "b"), "links")
+    release(near, keys, sets)
+    return links
 
 
 def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 75, frequent: int = 12) -> DataFrame:
@@ -270,7 +282,7 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 75, frequen
     members = stage(texts.mapInArrow(_profile(width), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
                     "text_key long, n_shingles long, set_id long, bitmap array<long>"), "members")
     total = members.agg(F.sum("n_shingles")).first()[0] or 0
-    often = spark.sparkContext.broadcast(frequent_shingles(texts, total, width, frequent))
+    often = spark.sparkContext.broadcast(frequent_shingles(texts, total, width, frequent, only_equal(percent)))
     nodes = stage(members.where("set_id is not null").groupBy("set_id").agg(
         F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n_shingles"),
         F.first("bitmap").alias("bitmap")), "nodes")
@@ -280,23 +292,27 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 75, frequen
     shared = stage(entries.selectExpr("*", f"min(set_id) {same} as first", f"max(set_id) {same} as last")
                    .where("first < last").drop("last"), "shared")
     pairs = shared.where("first < set_id").select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct()
-    links = stage(_verified(pairs, texts, nodes, width, percent), "links")
+    links = _verified(pairs, texts, nodes, width, percent)
     groups = components(links)
 
     # An entry's texts are now mostly one group; what is left is compared across groups.
     placed = (shared.join(groups, shared["set_id"] == groups["node"], "left")
               .select("entry", "set_id", "first", F.coalesce("component", "set_id").alias("component")))
     mixed = stage(placed.selectExpr("*", f"min(component) {same} as low", f"max(component) {same} as high")
-                  .where("low < high").drop("low", "high"), "mixed")
+                  .where("low < high").drop("low", "high", "first"), "mixed")
+    release(shared)
     # Folded bitmaps keep the many rows here short.
     folded = F.expr(f"""transform(sequence(0, {FOLDED - 1}), k -> aggregate(
         sequence(k, size(bitmap) - 1, {FOLDED}), 0L, (x, i) -> x ^ bitmap[i]))""")
     apart = sum((F.bit_count(F.get("bitmap_a", F.lit(i)).bitwiseXOR(F.get("bitmap_b", F.lit(i)))) for i in range(FOLDED)), F.lit(0))
-    mixed = mixed.drop("first").join(nodes.select("set_id", "n_shingles", folded.alias("bitmap")), "set_id")
-    across = (_side(mixed, "a").join(_side(mixed, "b"), (F.col("entry_a") == F.col("entry_b"))
-              & (F.col("component_a") < F.col("component_b")) & _may_be_similar(percent, apart)).select("a", "b").distinct())
-    more = stage(_verified(across, texts, nodes, width, percent), "links")
+    earlier = F.expr(f"collect_list(entry) over (partition by set_id order by entry rows between {EARLIER} preceding and 1 preceding)")
+    met = mixed.withColumn("before", earlier).join(nodes.select("set_id", "n_shingles", folded.alias("bitmap")), "set_id")
+    across = (_side(met, "a").join(_side(met, "b"), (F.col("entry_a") == F.col("entry_b"))
+              & (F.col("component_a") < F.col("component_b")) & _may_be_similar(percent, apart)
+              & ~F.arrays_overlap("before_a", "before_b")).select("a", "b").distinct())
+    more = _verified(across, texts, nodes, width, percent)
     groups = components(links.union(more))
+    release(mixed, nodes, links, more)
 
     group = F.coalesce("component", "set_id")
     placed = members.join(groups, members["set_id"] == groups["node"], "left").withColumn("component", group)

@@ -33,8 +33,8 @@ def _key(row):
     return str(tuple(row))
 
 
-@pytest.mark.parametrize("frequent", [2, 50])
-def test_near_copy_groups_match_all_pairs(docs, frequent):
+@pytest.mark.parametrize(("frequent", "percent"), [(2, 75), (50, 75), (2, 50), (50, 100)])
+def test_near_copy_groups_match_all_pairs(docs, frequent, percent):
     sets = []
     for _, text in TEXTS:
         w = _words(text)
@@ -42,15 +42,33 @@ def test_near_copy_groups_match_all_pairs(docs, frequent):
     group = list(range(len(sets)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets):
-            if a and b and 100 * len(a & b) >= 75 * len(a | b):
+            if a and b and 100 * len(a & b) >= percent * len(a | b):
                 old, new = group[j], group[i]
                 group = [new if g == old else g for g in group]
     least = {g: min((TEXTS[i][0] for i in range(len(sets)) if group[i] == g and TEXTS[i][0]), default=None) for g in group}
     want = [(i, len(s), least[g]) for (i, _), s, g in zip(TEXTS, sets, group, strict=True)]
-    got = near_copies.near_copy_groups(docs, frequent=frequent).select("doc_id", "n_shingles", "component_id").collect()
+    got = near_copies.near_copy_groups(docs, frequent=frequent, percent=percent).select("doc_id", "n_shingles", "component_id").collect()
     assert sorted(map(_key, got)) == sorted(map(_key, want))
 
 
+def test_variants_of_one_text_match_all_pairs(spark):
+    # Made up: versions of one text that are linked in part only, beside texts that share a long passage.
+    rng = np.random.default_rng(3)
+    base = [f"b{i}" for i in range(120)]
+    texts = [" ".join(f"v{i}x{j}" if j in set(rng.choice(120, 4 + i % 5, replace=False)) else w for j, w in enumerate(base)) for i in range(150)]
+    texts += [" ".join(base + [f"own{i}n{j}" for j in range(60)]) for i in range(60)]
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    group = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if group[i] != group[j] and 100 * len(a & sets[j]) >= 75 * len(a | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert 5 < len(set(group[:150])) < 150
+    got = near_copies.near_copy_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r["component_id"] for r in got.orderBy("doc_id").collect()] == group
+
+
 def test_one_copy_of_each_group_stays(docs):
     kept = near_copies.keep_one_copy(docs)
     assert kept.columns == docs.columns
