@@ -5,20 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import spec
 from ..operators import attribution as at
 from ..operators import decisions as dc
 from ..operators import narratives as nr
 from ..session import new_run_dir
 from ..sources import files
 from . import order_sql as q
+from . import stages
 from .common import decided_orders, frozen_card
 
 DECIDED_SQL = f"WITH {q.DECIDED_CTE.strip()}\n"
 
 
-def decide_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Test-period orders with risk tier, action and expected economics."""
-    return decided_orders(spark, root).select(*dc.DECISION_COLUMNS)
+def decide_orders(spark: SparkSession, root: str, out: str | None = None, policy: spec.Policy = spec.Policy()) -> DataFrame:
+    """Test-period orders with risk tier, action and expected economics, written with their summary."""
+    run = stages.Outputs.of(spark, "decisions", out)
+    return stages.write_decisions(run, decided_orders(spark, root, policy), frozen_card(spark, root), policy).select(*dc.DECISION_COLUMNS)
 
 
 DECIDE_ORDERS_SQL = DECIDED_SQL + "SELECT " + ", ".join(dc.DECISION_COLUMNS) + " FROM decided"
@@ -151,8 +154,6 @@ FROM decided GROUP BY 1 ORDER BY 1
 """)
 
 
-JSONL_COLUMNS = ("order_id", "return_probability", "risk_level", "recommended_action", "intervention_threshold",
-                 "expected_avoided_return_cost", "intervention_cost", "net_expected_value")
 JSONL_SCHEMA = ("order_id string, return_probability double, risk_level string, recommended_action string, "
                 "intervention_threshold double, expected_avoided_return_cost double, intervention_cost double, "
                 "net_expected_value double")
@@ -161,11 +162,11 @@ JSONL_SCHEMA = ("order_id string, return_probability double, risk_level string,
 def export_decisions_jsonl(spark: SparkSession, root: str) -> DataFrame:
     """Write one JSON line per decided order and read the folder back with its declared schema."""
     path = new_run_dir(spark, "decisions-jsonl")
-    files.write_json_lines(decided_orders(spark, root).select(*JSONL_COLUMNS), path)
+    files.write_json_lines(decided_orders(spark, root).select(*stages.DECISION_LINE), path)
     return files.read_json_lines(spark, path, JSONL_SCHEMA)
 
 
-EXPORT_DECISIONS_JSONL_SQL = DECIDED_SQL + "SELECT " + ", ".join(JSONL_COLUMNS) + " FROM decided"
+EXPORT_DECISIONS_JSONL_SQL = DECIDED_SQL + "SELECT " + ", ".join(stages.DECISION_LINE) + " FROM decided"
 
 
 # ---------------------------------------------------------------- attribution
@@ -174,9 +175,9 @@ def attributed_orders(spark: SparkSession, root: str) -> DataFrame:
     return at.attribute(decided_orders(spark, root), frozen_card(spark, root))
 
 
-def explain_orders_linear(spark: SparkSession, root: str) -> DataFrame:
-    """One row per (decided order, term) with its log-odds contribution and rank."""
-    return at.local_attributions(attributed_orders(spark, root))
+def explain_orders_linear(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One row per (decided order, term) with its log-odds contribution and rank; fails if they do not add up."""
+    return stages.write_attributions(stages.Outputs.of(spark, "attributions", out), attributed_orders(spark, root))
 
 
 LOCAL_ATTRIBUTION_CTE = q.DECIDED_CTE + """,
@@ -275,18 +276,24 @@ def decision_records(spark: SparkSession, root: str) -> DataFrame:
         "intervention_cost", "net_expected_value", "raising_terms", "reducing_terms", "policy_reason")
 
 
-def explanation_payloads(spark: SparkSession, root: str) -> DataFrame:
-    return nr.explanation_payloads(records_table(spark, root))
+def explanation_payloads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The facts that a narrator may use for each decided order, exported as JSON documents."""
+    return stages.write_payloads(stages.Outputs.of(spark, "payloads", out), records_table(spark, root))
 
 
-def narrate_decisions(spark: SparkSession, root: str) -> DataFrame:
-    checked = nr.check_narratives(nr.narrate(nr.explanation_payloads(records_table(spark, root))))
-    return checked.select("order_id", "recommended_action", "key_factor_count", "headline", "valid")
+def narrate_decisions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """A checked narrative for each decided order, written with its report and envelope."""
+    run = stages.Outputs.of(spark, "narratives", out)
+    narrated = nr.narrate(nr.explanation_payloads(records_table(spark, root)))
+    stages.write_reports(run, narrated)
+    return stages.write_narratives(run, narrated).select("order_id", "recommended_action", "key_factor_count", "headline", "valid")
 
 
-def explanation_reports(spark: SparkSession, root: str) -> DataFrame:
+def explanation_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """A signed-contribution report for each decided order, written as text and as envelope."""
     narrated = nr.narrate(nr.explanation_payloads(records_table(spark, root)))
-    return nr.explanation_reports(narrated).select("order_id", "mode", "model", "line_count", "report_lines")
+    return stages.write_reports(stages.Outputs.of(spark, "reports", out), narrated).select(
+        "order_id", "mode", "model", "line_count", "report_lines")
 
 
 DOCUMENT_SCHEMA = (

@@ -13,14 +13,16 @@ from ..operators.joins import skew_aware_left_join
 from ..session import materialize, new_run_dir
 from ..sources import tables
 from . import order_sql as q
+from . import stages
 from .common import clean_table, feature_table
 
 
 # ---------------------------------------------------------------- validation
 
-def validate_raw_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Rule-by-rule findings over the raw order table with an overall verdict."""
-    return quality.validate_orders(tables.as_stored(spark, root, "shop_orders"))
+def validate_raw_orders(spark: SparkSession, root: str, out: str | None = None, fail_on_invalid: bool = False) -> DataFrame:
+    """Rule-by-rule findings over the raw order table with an overall verdict, written with a text report."""
+    return stages.write_validation(stages.Outputs.of(spark, "validation", out), tables.as_stored(spark, root, "shop_orders"),
+                                   fail_on_invalid)
 
 
 def check_order_schema(spark: SparkSession, root: str) -> DataFrame:
@@ -170,9 +172,9 @@ SELECT *, CASE WHEN sum(violations) OVER () = 0 THEN 'PASS' ELSE 'FAIL' END AS s
 
 # ---------------------------------------------------------------- cleaning
 
-def clean_raw_orders(spark: SparkSession, root: str) -> DataFrame:
-    """One typed, imputed, re-derived row per order id."""
-    return clean_table(spark, root)
+def clean_raw_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One clean row per order id, written with a sorted CSV copy and the cleaning audit."""
+    return stages.write_clean(stages.Outputs.of(spark, "clean-orders", out), tables.raw_orders(spark, root))
 
 
 CLEAN_RAW_ORDERS_SQL = f"WITH {q.CLEAN_CTE.strip()}\nSELECT * FROM clean"
@@ -218,8 +220,19 @@ SELECT * FROM typed WHERE order_id IS NOT NULL AND order_date IS NOT NULL AND cu
   AND product_id IS NOT NULL AND returned IS NOT NULL"""
 
 
-def impute_numeric_medians(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.median_table(cleaning.pre_imputation_rows(tables.raw_orders(spark, root)))
+def _impute(spark: SparkSession, root: str, out: str | None, numeric: bool) -> DataFrame:
+    """Fill values of one kind, stored beside the table that they were applied to."""
+    run = stages.Outputs.of(spark, "imputation", out)
+    rows = materialize(cleaning.pre_imputation_rows(tables.raw_orders(spark, root)))
+    found = run.table("fill_values", cleaning.median_table(rows) if numeric else cleaning.mode_table(rows), "fill_values")
+    values = {r[0]: r[1] for r in found.collect()}  # one a column
+    run.table("imputed_orders", cleaning.Imputation(values if numeric else {}, {} if numeric else values).apply(rows), "orders")
+    return found
+
+
+def impute_numeric_medians(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Fill missing numbers with their column's exact median; returns the medians and how many values they filled."""
+    return _impute(spark, root, out, True)
 
 
 IMPUTE_NUMERIC_MEDIANS_SQL = f"WITH {q.KEPT_CTE.strip()}\n" + "\nUNION ALL ".join(
@@ -228,8 +241,9 @@ IMPUTE_NUMERIC_MEDIANS_SQL = f"WITH {q.KEPT_CTE.strip()}\n" + "\nUNION ALL ".joi
     for c in q._NUMS)
 
 
-def impute_categorical_modes(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.mode_table(cleaning.pre_imputation_rows(tables.raw_orders(spark, root)))
+def impute_categorical_modes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Fill missing texts with their column's most frequent one; returns those and how many values they filled."""
+    return _impute(spark, root, out, False)
 
 
 IMPUTE_CATEGORICAL_MODES_SQL = f"WITH {q.KEPT_CTE.strip()}\n" + "\nUNION ALL ".join(
@@ -380,22 +394,25 @@ FROM shop_orders
 
 # ---------------------------------------------------------------- features and splits
 
-def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
-    return feature_table(spark, root)
+def build_feature_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the feature table with a description of its columns."""
+    return stages.write_features(stages.Outputs.of(spark, "features", out), feature_table(spark, root))
 
 
 BUILD_FEATURE_TABLE_SQL = f"WITH {q.FEATURE_CTE.strip()}\nSELECT * FROM features"
 
 
-def feature_table_metadata(spark: SparkSession, root: str) -> DataFrame:
-    return features.feature_metadata(feature_table(spark, root))
+def feature_table_metadata(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Roles of the columns of the feature table, also written as a document."""
+    table = materialize(feature_table(spark, root))
+    stages.Outputs.of(spark, "feature-metadata", out).document(features.metadata_document(table), "feature_metadata")
+    return features.feature_metadata(table)
 
 
-def split_three_way(spark: SparkSession, root: str) -> DataFrame:
-    """Feature rows with their period; fails on NULL dates, an empty split or overlap."""
-    split = features.split_three_way(feature_table(spark, root))
-    features.check_splits(split)
-    return split
+def split_three_way(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Feature rows with their period, written by period; fails on NULL dates, an empty split or overlap."""
+    split = materialize(features.split_three_way(feature_table(spark, root)))
+    return stages.write_splits(stages.Outputs.of(spark, "three-way-split", out), split)
 
 
 SPLIT_CASE_SQL = ("CASE WHEN order_date < TIMESTAMP '2025-09-01 00:00:00' THEN 'train' "
@@ -404,10 +421,10 @@ SPLIT_CASE_SQL = ("CASE WHEN order_date < TIMESTAMP '2025-09-01 00:00:00' THEN '
 SPLIT_THREE_WAY_SQL = f"WITH {q.FEATURE_CTE.strip()}\nSELECT *, {SPLIT_CASE_SQL} AS split FROM features"
 
 
-def split_two_way(spark: SparkSession, root: str) -> DataFrame:
-    split = features.split_two_way(feature_table(spark, root))
-    features.check_splits(split, ("train", "test"))
-    return split
+def split_two_way(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Feature rows before and from the cutoff, written by period; fails on NULL dates or an empty split."""
+    split = materialize(features.split_two_way(feature_table(spark, root)))
+    return stages.write_splits(stages.Outputs.of(spark, "two-way-split", out), split, ("train", "test"))
 
 
 SPLIT_TWO_WAY_SQL = (f"WITH {q.FEATURE_CTE.strip()}\nSELECT *, CASE WHEN order_date < TIMESTAMP "
