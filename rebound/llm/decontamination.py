@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebound.llm.native_text import INLINE_VALUES, covered, lower_ascii, parts
-from rebound.llm.tables import broadcast_if_small, read, stage
+from rebound.llm.tables import broadcast_if_small, read, same_document, stage, whole_rows
 
 #: Words are runs of ASCII digits and letters and of all characters above 0x7F.
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -100,11 +100,13 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, width: int = 13, percen
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **options: int) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that are not contaminated by ``items``."""
+    """The rows of ``docs``, with all their columns, that are not contaminated by ``items``.
+
+    Rows without a text or words stay.  Repeated rows stay or go together.
+    """
     bad = stage(benchmark_overlap(docs, items, **options).where("contaminated")
                 .select(F.col("doc_id").alias("bad_id"), F.col("text_key").alias("bad_key")).distinct(), "contaminated")
-    same = F.xxhash64(docs["text"]).eqNullSafe(F.col("bad_key")) & docs["doc_id"].eqNullSafe(F.col("bad_id"))
-    return docs.join(broadcast_if_small(bad, bad.count()), same, "left_anti")
+    return whole_rows(docs).join(broadcast_if_small(bad, bad.count()), same_document("bad_id", "bad_key"), "left_anti").select("row.*")
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:

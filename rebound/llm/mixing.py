@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebound.llm.native_text import parts
-from rebound.llm.tables import broadcast_if_small, read, spread_hash, stage
+from rebound.llm.tables import broadcast_if_small, read, same_document, spread_hash, stage, whole_rows
 
 WHITE = r"[\x20\x09-\x0D]+"
 BLOCK_ROWS = 5000
@@ -124,9 +124,8 @@ def take_mix(docs: DataFrame, **options) -> DataFrame:
     """
     taken = mix_sources(docs, **options).where("copies > 0").groupBy("doc_id", "text_key").agg(F.max("copies").alias("copies"))
     taken = taken.select(F.col("doc_id").alias("taken_id"), F.col("text_key").alias("taken_key"), "copies")
-    same = F.xxhash64(docs["text"]).eqNullSafe(F.col("taken_key")) & docs["doc_id"].eqNullSafe(F.col("taken_id"))
-    return docs.join(taken, same).withColumn("taken_key", F.explode(F.sequence(F.lit(1), "copies"))).select(
-        *(docs[c] for c in docs.columns))
+    rows = whole_rows(docs).join(taken, same_document("taken_id", "taken_key"))
+    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebound.llm.native_text import INLINE_VALUES, parts
-from rebound.llm.tables import broadcast_if_small, read, stage
+from rebound.llm.tables import broadcast_if_small, read, same_document, stage, whole_rows
 
 _LOCAL = "[A-Za-z0-9._%+-]"
 #: For each kind: a cheap test that a text can hold it, its pattern, and a test of each match.  The
@@ -146,19 +146,21 @@ def personal_spans(docs: DataFrame, share: float = 0.9, support: int = 3, reach:
 
 
 def replace_personal_data(docs: DataFrame, **options) -> DataFrame:
-    """The rows and columns of ``docs`` with each span in ``text`` replaced by its kind, like ``[email]``."""
+    """The rows and columns of ``docs`` with each span in ``text`` replaced by its kind, like ``[email]``.
+
+    Null texts stay null.  All rows stay, and repeated ones are treated alike.
+    """
     spans = stage(personal_spans(docs, **options).where(F.size("spans") > 0).select(
         F.col("doc_id").alias("span_id"), F.col("text_key").alias("span_key"), "spans").dropDuplicates(
         ["span_id", "span_key"]), "replaced")
-    same = F.xxhash64(docs["text"]).eqNullSafe(F.col("span_key")) & docs["doc_id"].eqNullSafe(F.col("span_id"))
-    joined = docs.join(broadcast_if_small(spans, spans.count(), 100_000), same, "left")
+    joined = whole_rows(docs).join(broadcast_if_small(spans, spans.count(), 100_000), same_document("span_id", "span_key"), "left")
     names = ", ".join(f"'[{k}]'" for k in [*KINDS, "term"])
     clean = F.expr(f"""aggregate(spans, struct(0L as upto, '' as out),
         (done, s) -> if(s.start < done.upto, struct(greatest(done.upto, s.end) as upto, done.out as out), struct(s.end as upto,
-            concat(done.out, substring(text, int(done.upto + 1), int(s.start - done.upto)), array({names})[s.kind]) as out)),
-        done -> concat(done.out, substring(text, int(done.upto + 1))))""")
-    return joined.select(*(F.when(F.col("spans").isNull(), docs[c]).otherwise(clean).alias(c) if c == "text" else docs[c]
-                           for c in docs.columns))
+            concat(done.out, substring(row.text, int(done.upto + 1), int(s.start - done.upto)), array({names})[s.kind]) as out)),
+        done -> concat(done.out, substring(row.text, int(done.upto + 1))))""")
+    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(clean)
+    return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def _listed(spans: str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebound.llm.native_text import count_matches, covered, let, parts
-from rebound.llm.tables import broadcast_if_small, read, stage
+from rebound.llm.tables import broadcast_if_small, read, same_document, stage, whole_rows
 
 WHITE = r"[\x20\x09-\x0D]+"
 #: Figures that the rules look at; a text is junk if one is above its cutoff.
@@ -134,11 +134,13 @@ def judge_texts(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk:
 
 
 def keep_good_texts(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that the rules keep."""
+    """The rows of ``docs``, with all their columns, that the rules keep.
+
+    Rows without a text go, as too short.  Repeated rows stay or go together.
+    """
     bad = stage(judge_texts(docs, labels, **options).where("not kept").select(
         F.col("doc_id").alias("bad_id"), F.col("text_key").alias("bad_key")).distinct(), "rejected")
-    same = F.xxhash64(docs["text"]).eqNullSafe(F.col("bad_key")) & docs["doc_id"].eqNullSafe(F.col("bad_id"))
-    return docs.join(broadcast_if_small(bad, bad.count()), same, "left_anti")
+    return whole_rows(docs).join(broadcast_if_small(bad, bad.count()), same_document("bad_id", "bad_key"), "left_anti").select("row.*")
 
 
 def text_quality(spark: SparkSession, root: str) -> DataFrame:

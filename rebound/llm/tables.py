@@ -42,6 +42,16 @@ def release(*tables: DataFrame) -> None:
             where.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """All columns of ``docs`` as one column ``row``, so that no joined column can clash with them."""
+    return docs.select(F.struct("*").alias("row"))
+
+
+def same_document(doc_id: str, text_key: str) -> Column:
+    """Whether a ``row`` has this id and hash of its text; nulls are equal."""
+    return F.xxhash64("row.text").eqNullSafe(F.col(text_key)) & F.col("row.doc_id").eqNullSafe(F.col(doc_id))
+
+
 def broadcast_if_small(df: DataFrame, rows: int, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast only where the counted number of rows is within ``limit``."""
     return F.broadcast(df) if rows <= limit else df

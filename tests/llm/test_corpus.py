@@ -174,6 +174,15 @@ def test_page_text_by_markup_and_by_repetition(spark):
     assert got[8] == "T\na b\nc" and got[9] == ""
 
 
+def test_copies_of_a_page_and_longer_class_names_keep_their_text(spark):
+    story = " ".join(WORDS[:40])
+    pages = [(i, "http://c.example/", f"<div>{story}</div>") for i in range(3)]
+    pages += [(5, "u", f'<article class="social-science"><div class="entry-header">Title</div>{story}</article>'),
+              (6, "u", f'<article class="post ad-free">{story}<p class="big ad">Buy</article>')]
+    got = {r["page_id"]: r["text"] for r in page_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {0: story, 1: story, 2: story, 5: f"Title\n{story}", 6: story}
+
+
 def test_notice_on_few_pages_of_a_large_host_is_dropped(spark):
     notice = "<div>This offer of the shop ends on the last day of May</div>"
     pages = [(i, "http://big.example/", f"<div>Page {i} tells {WORDS[i % 400]}</div>{notice if i % 400 == 0 else ''}") for i in range(2000)]
@@ -234,3 +243,20 @@ def test_insult_of_a_small_language_is_learnt(spark):
     rows += [(f"text{i % 50} and more", 0) for i in range(900)] + [("once grobling", 1), ("twice grobling", 1)]
     lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, label int"))
     assert [lexicon.match(w) for w in (b"grobnik", b"vlurpo", b"text7", b"more", b"twice")] == [2, 2, 0, 0, 0]
+
+
+@pytest.mark.parametrize("name", ["bad_id", "bad_key", "span_id", "spans", "taken_key", "copies", "row", "col", "n_words"])
+def test_stages_keep_columns_of_any_name(spark, name):
+    # Made-up texts: a good one, one with an invented address, one from the benchmark, a short one and none.
+    texts = [LONG, LONG[:600] + " a.b@c.example.org", BASE, "short", None]
+    table = spark.createDataFrame([(i, t, "s", "en", f"x{i}") for i, t in enumerate(texts)],
+                                  f"doc_id long, text string, source string, lang string, {name} string")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    items = spark.createDataFrame([(1, BASE)], "item_id long, text string")
+    results = {"rules": quality_rules.keep_good_texts(table, labels), "benchmark": decontamination.drop_contaminated(table, items),
+               "private": personal_data.replace_personal_data(table), "mix": mixing.take_mix(table, share=1.0)}
+    kept = {k: {r["doc_id"]: r for r in df.collect()} for k, df in results.items()}
+    assert all(df.columns == table.columns for df in results.values())
+    assert all(r[name] == f"x{i}" for rows in kept.values() for i, r in rows.items())
+    assert {3, 4}.isdisjoint(kept["rules"]) and 2 not in kept["benchmark"] and {3, 4} <= set(kept["benchmark"])
+    assert kept["private"][1]["text"].endswith("[email]") and kept["private"][4]["text"] is None and kept["private"][0]["text"] == LONG
