@@ -25,6 +25,7 @@ from ..operators import quality
 from ..operators import requests as rq
 from ..operators.scorecard import Scorecard
 from ..plans import order_sql as q
+from ..plans.requests import explain_requests
 from ..session import new_run_dir
 from ..sources import tables
 from .engine import batch_path, read_batches, read_stream, run_batches
@@ -37,16 +38,20 @@ QUARANTINE_COLUMNS = ("request_id", "valid", "errors", "body", "received_at", "c
 
 def stream_requests(spark: SparkSession, source: str, card: Scorecard, out_dir: str, checkpoint: str,
                     max_files: int | None = None, policy: spec.Policy = spec.Policy()):
-    """Score requests as they arrive: scored rows to ``out_dir/scored``, invalid ones to
-    ``out_dir/quarantine``; one output row per distinct request_id across all batches."""
+    """Score requests as they arrive: scored rows, each with its top factors and a checked narrative, to
+    ``out_dir/scored``, invalid ones to ``out_dir/quarantine``; one output row per distinct request_id
+    across all batches."""
     src = read_stream(spark, source, tables.REQUEST_SCHEMA, max_files)
     scored = rq.score_requests(rq.parse_requests(src.dropDuplicates(["request_id"])), card, policy)
 
     def handle(batch: DataFrame, batch_id: int):
-        batch.where("valid").select(*rq.PREDICTION_COLUMNS) \
-            .write.mode("overwrite").parquet(batch_path(f"{out_dir}/scored", batch_id))
-        batch.where("NOT valid").select(*QUARANTINE_COLUMNS) \
-            .write.mode("overwrite").parquet(batch_path(f"{out_dir}/quarantine", batch_id))
+        batch = batch.persist()
+        try:
+            explain_requests(batch.where("valid"), card).write.mode("overwrite").parquet(batch_path(f"{out_dir}/scored", batch_id))
+            batch.where("NOT valid").select(*QUARANTINE_COLUMNS) \
+                .write.mode("overwrite").parquet(batch_path(f"{out_dir}/quarantine", batch_id))
+        finally:
+            batch.unpersist()
 
     return run_batches(scored, handle, checkpoint, "append", name=None)
 

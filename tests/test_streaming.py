@@ -33,6 +33,8 @@ def test_request_stream_equals_batch_across_restart(spark, small, scratch):
     batch = batch_jobs.predict_request_batch(spark, small)
     assert streamed.count() == batch.count()
     assert sorted(streamed.collect()) == sorted(batch.collect())
+    scored = spark.read.parquet(f"{out}/scored")
+    assert scored.count() == scored.where("narrative_valid and size(top_factors) > 0").count() > 0
 
 
 def test_validation_stream_equals_batch(spark, small, scratch):
