@@ -58,9 +58,11 @@ def review_live_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def compare_serving_and_training_features(spark: SparkSession, root: str) -> DataFrame:
     """Per feature, how often a request carried another value than the feature table has for the same order."""
-    sent = rq.parse_requests(rq.distinct_requests(tables.order_requests(spark, root))).where("valid and order_ref is not null")
+    sent = rq.parse_requests(rq.distinct_requests(tables.order_requests(spark, root).where("order_ref is not null")))
+    # Stored, or each use of a field below would parse the body again.
+    sent = materialize(sent.where("valid").select("order_ref", *spec.MODEL_FEATURES))
     known = feature_table(spark, root).select("order_id", *[F.col(c).alias(f"known_{c}") for c in spec.MODEL_FEATURES])
-    both = sent.select("order_ref", *spec.MODEL_FEATURES).join(known, F.col("order_ref") == F.col("order_id"))
+    both = sent.join(known, F.col("order_ref") == F.col("order_id"))
     sums = [F.count("*").alias("compared")]
     for c in spec.MODEL_FEATURES:
         differ = ~F.col(c).eqNullSafe(F.col(f"known_{c}"))
@@ -135,7 +137,7 @@ ranked AS (
 ),
 edges AS (SELECT feature, {_EDGES} FROM ranked GROUP BY feature),
 binned AS (
-  SELECT order_date, feature, CASE WHEN v IS NULL THEN 'none' ELSE CAST({_ABOVE} AS VARCHAR) END AS bin FROM numbers JOIN edges USING (feature)
+  SELECT order_date, feature, CASE WHEN v IS NULL THEN 'none' ELSE CAST({_ABOVE} AS VARCHAR) END AS bin FROM numbers LEFT JOIN edges USING (feature)
   {" ".join(f"UNION ALL SELECT order_date, '{c}', COALESCE('=' || {c}, 'none') FROM scored" for c in spec.CATEGORICAL_FEATURES)}
 ),
 parts AS (SELECT *, CASE WHEN order_date < TIMESTAMP '2025-09-01 00:00:00' THEN 'before' ELSE strftime(order_date, '%Y-%m') END AS month FROM binned),
