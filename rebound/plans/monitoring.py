@@ -59,8 +59,8 @@ def review_live_requests(spark: SparkSession, root: str) -> DataFrame:
 def compare_serving_and_training_features(spark: SparkSession, root: str) -> DataFrame:
     """Per feature, how often a request carried another value than the feature table has for the same order."""
     sent = rq.parse_requests(rq.distinct_requests(tables.order_requests(spark, root).where("order_ref is not null")))
-    # Stored, or each use of a field below would parse the body again.
-    sent = materialize(sent.where("valid").select("order_ref", *spec.MODEL_FEATURES))
+    # Stored before it is filtered, or the filter and each use of a field would parse the body again.
+    sent = materialize(sent.select("order_ref", "valid", *spec.MODEL_FEATURES)).where("valid").drop("valid")
     known = feature_table(spark, root).select("order_id", *[F.col(c).alias(f"known_{c}") for c in spec.MODEL_FEATURES])
     both = sent.join(known, F.col("order_ref") == F.col("order_id"))
     sums = [F.count("*").alias("compared")]
