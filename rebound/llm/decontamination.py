@@ -9,24 +9,16 @@ are compared exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebound.llm.native_text import INLINE_VALUES, covered, lower_ascii, parts
+from rebound.llm.native_text import covered, lower_ascii, parts, rough_filter
 from rebound.llm.tables import broadcast_if_small, read, same_document, stage, whole_rows
 
 #: Words are runs of ASCII digits and letters and of all characters above 0x7F.
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
-def _in_list(value: str, values: DataFrame) -> str:
-    """SQL for ``value`` being one of the words or shingles; too many of them let everything through."""
-    found = [r[0] for r in values.limit(INLINE_VALUES + 1).collect()]
-    if len(found) > INLINE_VALUES:
-        return "true"
-    return f"{value} in ('{"', '".join(found)}')" if found else "false"
-
-
 def _windows(items: DataFrame, width: int) -> DataFrame:
     """``(item_id, window)``: every run of ``width`` words, or all words of a shorter item."""
     words = items.select("item_id", parts(lower_ascii(F.col("text")), GAP).alias("words")).where(F.size("words") > 0)
@@ -64,11 +56,14 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, width: int = 13, percen
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), parts(F.col("text"), GAP).alias("words"))
     anchors = stage(_anchors(_windows(items, width), shortlist), "anchors")
-    shingle = "lower(concat_ws(' ', slice(words, i + 1, 2)))"
-    begins = _in_list("lower(x)", anchors.select(F.substring_index("shingle", " ", 1)).distinct())
-    listed = anchors.select("shingle").distinct()
-    places = F.expr(f"""filter(transform(words, (x, i) -> if({begins} and ({_in_list(shingle, listed)}
-        or {_in_list("lower(x)", listed.where("not contains(shingle, ' ')"))}), i, null)), i -> i is not null)""")
+    begins = rough_filter(anchors.select(F.substring_index("shingle", " ", 1)).distinct())
+    listed = rough_filter(anchors.select("shingle").distinct())
+
+    def place(word: Column, i: Column) -> Column:
+        single, pair = F.lower(word), F.lower(F.concat_ws(" ", F.slice("words", i + 1, 2)))
+        return F.when(begins(single) & (listed(pair) | listed(single)), i)
+
+    places = F.filter(F.transform("words", place), lambda i: i.isNotNull())
     # The place -1 stands for the row itself, so that texts without a candidate stay.
     marked = texts.select("doc_id", "text_key", "words", F.concat(F.array(F.lit(-1)), places).alias("places"))
     low = F.greatest(F.col("place") - width + 1, F.lit(0))

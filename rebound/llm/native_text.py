@@ -5,11 +5,31 @@ from __future__ import annotations
 import string
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Sets of at most this many values become part of the expression; larger ones are joined.
-INLINE_VALUES = 10_000
+#: Most buckets of a rough filter; it becomes part of the plan, with one byte a bucket.
+FILTER_BUCKETS = 1 << 22
+
+
+def rough_filter(values: DataFrame) -> Callable[[Column], Column]:
+    """A test that all ``values`` (one text column) pass, and few other texts.
+
+    Texts are hashed into 32 or more buckets a value.  Beyond ``FILTER_BUCKETS`` there are fewer a value, so
+    more other texts pass.
+    """
+    buckets = min(FILTER_BUCKETS, 1 << max(6, (32 * values.count()).bit_length()))
+
+    def bucket(text: Column) -> Column:
+        return F.xxhash64(text).bitwiseAND(buckets - 1)
+
+    place = bucket(F.col(values.columns[0]))
+    used = values.select(F.shiftright(place, 6).alias("part"), F.expr("1L").alias("one"), place.bitwiseAND(63).cast("int").alias("bit"))
+    marks = bytearray(buckets)
+    for part, bits in used.groupBy("part").agg(F.expr("bit_or(shiftleft(one, bit))")).collect():
+        marks[64 * part: 64 * part + 64] = bytes(bits >> i & 1 for i in range(64))
+    table = F.lit(marks)
+    return lambda text: F.substring(table, bucket(text).cast("int") + 1, F.lit(1)) == F.lit(bytearray([1]))
 
 
 def lower_ascii(text: Column) -> Column:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebound.llm.native_text import INLINE_VALUES, parts
+from rebound.llm.native_text import parts, rough_filter
 from rebound.llm.tables import broadcast_if_small, read, same_document, stage, whole_rows
 
 _LOCAL = "[A-Za-z0-9._%+-]"
@@ -121,10 +121,9 @@ def personal_spans(docs: DataFrame, share: float = 0.9, support: int = 3, reach:
         return base.drop("around")
 
     terms = stage(pairs.select("term").distinct(), "terms")
-    values = [r[0] for r in terms.limit(INLINE_VALUES + 1).collect()]
-    known = f"lower(x) in ('{"', '".join(values)}')" if len(values) <= INLINE_VALUES else "true"
-    texts = docs.select(F.xxhash64("text").alias("text_key"), parts(F.col("text"), _GAP + "+").alias("words")).select(
-        "text_key", F.explode_outer(F.expr(f"array_distinct(transform(filter(words, x -> {known}), x -> lower(x)))")).alias("term"))
+    known = rough_filter(terms)
+    words = F.filter(parts(F.col("text"), _GAP + "+"), lambda x: known(F.lower(x)))
+    texts = docs.select(F.xxhash64("text").alias("text_key"), F.explode_outer(F.array_distinct(F.transform(words, F.lower))).alias("term"))
     entities = base.select("text_key", F.explode("spans.value").alias("entity")).join(
         broadcast_if_small(pairs.select("entity").distinct(), n_pairs), "entity")
     total = base.agg(F.approx_count_distinct("text_key")).first()[0]

@@ -30,7 +30,8 @@ def _repeated_words(words: Column) -> Column:
     """Words inside runs of three words that occur at least twice in the text.
 
     Each run becomes one number: its hash, rounded down to a multiple of the
-    number of words, plus its place.  Sorting brings equal runs together.
+    number of words, plus its place.  Sorting brings equal runs together, and
+    the words of neighbours with equal hashes are compared.
     """
     def runs(w: Column) -> Column:
         n = F.size(w).cast("long")
@@ -38,14 +39,15 @@ def _repeated_words(words: Column) -> Column:
         return F.when(n >= 3, F.sort_array(F.transform(
             F.sequence(F.lit(0), F.greatest(F.size(w) - 3, F.lit(0))), lambda i: place(i) - place(i) % n + i)))
 
-    def repeated(s: Column, n: Column) -> Column:
-        same = lambda x, i: x - x % n == F.get(s, i + 1) - F.get(s, i + 1) % n
+    def repeated(s: Column, w: Column) -> Column:
+        n = F.size(w).cast("long")
+        run = lambda x: F.slice(w, (x % n).cast("int") + 1, 3)
+        same = lambda x, i: (x - x % n == F.get(s, i + 1) - F.get(s, i + 1) % n) & (run(x) == run(F.get(s, i + 1)))
         at = lambda x: F.struct((x % n).alias("start"), (x % n + 3).alias("end"))
         pairs = F.transform(s, lambda x, i: F.when(same(x, i), F.array(at(x), at(F.get(s, i + 1)))))
         return covered(F.flatten(F.filter(pairs, lambda p: p.isNotNull())))
 
-    return let(words, lambda w: let(runs(w), lambda s: F.coalesce(
-        repeated(s, F.size(w).cast("long")), F.lit(0)))).cast("long")
+    return let(words, lambda w: let(runs(w), lambda s: F.coalesce(repeated(s, w), F.lit(0)))).cast("long")
 
 
 def text_figures(docs: DataFrame) -> DataFrame:

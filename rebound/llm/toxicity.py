@@ -8,6 +8,7 @@ densely, or inside quotation marks, where a text reports rather than abuses.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -23,6 +24,10 @@ from rebound.llm.tables import read, stage
 GAP = np.zeros(256, dtype=bool)
 GAP[:128] = True
 GAP[list(b"0123456789@abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")] = False
+#: Quotation marks other than the straight one; they become the byte 1, which separates words.
+MARKS = [mark.encode() for mark in "„“”«»"]
+#: A quotation ends on its line.  A straight mark behind a digit outside one stands for inches.
+QUOTATION = re.compile(rb'(?<![0-9])"[^"\n]*"|\x01[^\x01\n]*\x01')
 SHORTEST = 4
 LONGEST_STEM = 8
 #: Shortest term for which one wrong letter is forgiven.
@@ -105,12 +110,27 @@ def letter_sets(terms: list[bytes]) -> np.ndarray:
 def _letters(w: words.Words) -> np.ndarray:
     if not len(w.start):
         return np.zeros(0, dtype=np.uint32)
-    bits = np.where(GAP[w.data], 0, np.uint32(1) << (w.data & 31)).astype(np.uint32)
+    # Letters beyond ASCII have several bytes and no bit, so that a lost accent is one difference.
+    bits = np.where(GAP[w.data] | (w.data > 127), 0, np.uint32(1) << (w.data & 31)).astype(np.uint32)
     return np.bitwise_or.reduceat(bits, w.start)
 
 
+def plain_marks(text: bytes) -> bytes:
+    """The text with every typographic quotation mark as the byte 1."""
+    for mark in MARKS:
+        text = text.replace(mark, b"\x01")
+    return text
+
+
+def inside_quotations(text: bytes, places: np.ndarray) -> np.ndarray:
+    """Which of the byte offsets lie in a quotation."""
+    edges = np.array([edge for m in QUOTATION.finditer(text) for edge in m.span()], dtype=np.int64)
+    return np.searchsorted(edges, places, side="right") % 2 == 1
+
+
 def hit_figures(texts: list[bytes], lexicon: Lexicon) -> np.ndarray:
     """For each text: exact and misspelled hits outside quotation marks, hits inside, densest window, length."""
+    texts = [plain_marks(t) for t in texts]
     w = words.split(texts, GAP)
     out = np.zeros((len(texts), 6))
     out[:, 5] = np.log1p(w.counts) / 5
@@ -122,9 +142,8 @@ def hit_figures(texts: list[bytes], lexicon: Lexicon) -> np.ndarray:
     kind = kinds[own][found]
     if len(found):
         text = np.searchsorted(w.first, found, side="right") - 1
-        marks = np.cumsum(w.data == ord('"'))
-        text_start = np.cumsum([0] + [len(t) + 1 for t in texts])[text]
-        quoted = (marks[w.start[found]] - marks[text_start]) % 2 == 1
+        text_start = np.cumsum([1] + [len(t) + 1 for t in texts])
+        quoted = np.concatenate([inside_quotations(texts[i], w.start[found[text == i]] - text_start[i]) for i in np.unique(text)])
         near = np.searchsorted(found, found + WINDOW) - np.arange(len(found))
         near = np.minimum(near, np.searchsorted(text, text, side="right") - np.arange(len(found)))
         for column, chosen in enumerate(((kind == 2) & ~quoted, (kind == 1) & ~quoted, quoted)):
@@ -162,7 +181,7 @@ def learn_lexicon(sample: DataFrame, purity: float = 0.9, false: float = 0.01) -
         for batch in batches:
             labels = batch.column("label").to_pylist()
             for lo, hi, texts in words.slices(batch.column("text")):
-                for text, label in zip(texts, labels[lo:hi], strict=True):
+                for text, label in zip(map(plain_marks, texts), labels[lo:hi], strict=True):
                     own = {x for x in bytes(np.where(GAP[np.frombuffer(text, np.uint8)], 32, np.frombuffer(
                         text, np.uint8)).astype(np.uint8)).decode(errors="replace").lower().split() if len(x) >= SHORTEST}
                     (toxic if label else clean).update(own | {

@@ -5,10 +5,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rebound.llm import (
     decontamination, language_model, mixing, near_copies, page_text, passage_attention, personal_data, quality_rules, toxicity,
     url_rules)
+from rebound.llm.native_text import rough_filter
 
 WORDS = [f"w{i}" for i in range(400)]
 LONG = " ".join(WORDS[i * 7 % 400] for i in range(3000))
@@ -237,6 +239,25 @@ def test_misspelled_terms_match():
     assert [lexicon.match(w) for w in (b"grobnik", b"grubnik", b"grobnk", b"zloxen", b"grab")] == [2, 1, 1, 2, 0]
 
 
+def test_lost_accents_match_and_quotations_are_told_apart():
+    # Invented insults; each text has the figures of hits outside, misspelled and inside quotation marks.
+    lexicon = toxicity.Lexicon(["grobnik", "blödrup"])
+    cases = {"you blodrup": (0, 1, 0), "you Blödrup": (1, 0, 0), "er sagte „grobnik“ laut": (0, 0, 1), "il dit « grobnik » fort": (0, 0, 1),
+             'a 5" wide grobnik': (1, 0, 0), 'a 5" board, "grobnik" he said': (0, 0, 1), 'a "start\nyou grobnik "end': (1, 0, 0),
+             "“well” grobnik “no”": (1, 0, 0)}
+    found = toxicity.hit_figures([text.encode() for text in cases], lexicon)[:, :3]
+    assert [tuple(row) for row in (found > 0).astype(int)] == list(cases.values())
+
+
+def test_rough_filter_passes_all_values_and_few_others(spark):
+    values = spark.createDataFrame([(f"w{i} é",) for i in range(20_000)], "value string")
+    test = rough_filter(values)
+    assert values.where(test(F.col("value"))).count() == 20_000
+    others = values.select(F.concat("value", F.lit("x")).alias("value"))
+    assert others.where(test(F.col("value"))).count() < 1000
+    assert others.where(rough_filter(values.limit(0))(F.col("value"))).count() == 0
+
+
 def test_insult_of_a_small_language_is_learnt(spark):
     # Made-up labelled texts: most toxic ones hold one invented insult, eight hold another.
     rows = [(f"text{i % 50} {'vlurpo' if i < 8 else 'grobnik'} more", 1) for i in range(300)]
