@@ -106,3 +106,17 @@ def test_single_scan_and_ranged_quantiles_agree(spark):
     one = quantiles_from_counts(counts, ["part"], [0.1, 0.5, 0.9], "v", "w", ranges=1).collect()
     many = quantiles_from_counts(counts, ["part"], [0.1, 0.5, 0.9], "v", "w", ranges=6).collect()
     assert sorted(one) == sorted(many)
+
+
+def test_ranking_deals_no_rows_out_by_group(spark, capsys):
+    # All rows of a model would meet in one task.
+    df = spark.createDataFrame([("m", "s", i % 3 == 0, i / 50) for i in range(50)], SCHEMA.replace("returned int", "returned boolean")) \
+        .withColumn("returned", F.col("returned").cast("int"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ev.ranking_metrics(df).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
