@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import nan_to_null
+from ..session import materialize
 from .ranking import cumulate, long_values
 
 #: Shares below this count as this, so that a bin without rows keeps the index finite.
@@ -36,25 +37,31 @@ class Baseline:
 
 
 def _bins(edges: dict[str, list[float]], texts: tuple[str, ...]) -> Column:
-    """One (feature, bin) a column.  Missing values have the bin NULL; texts carry a mark, to part them from numbers."""
+    """One (feature, place, text) a column: the number of edges below a number, or the text; missing values have neither."""
     found = []
     for c, upper in edges.items():
         value = nan_to_null(F.col(c).cast("double"))
         above = sum((F.when(value > F.lit(e), 1).otherwise(0) for e in upper), F.lit(0))
-        found.append((c, F.when(value.isNotNull(), above.cast("string"))))
-    found += [(c, F.concat(F.lit("="), F.col(c))) for c in texts]
-    return F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), b.alias("bin")) for c, b in found]))
+        found.append((c, F.when(value.isNotNull(), above), F.lit(None)))
+    found += [(c, F.lit(None), F.col(c)) for c in texts]
+    return F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), place.cast("int").alias("place"), text.cast("string").alias("text"))
+                              for c, place, text in found]))
 
 
 def _shares(rows: DataFrame, edges: dict, texts: tuple, *parts: str) -> DataFrame:
-    counts = rows.select(*parts, _bins(edges, texts)).groupBy(*parts, "feature", "bin").agg(F.count("*").alias("n"))
+    """Share of each bin.  Missing values have the bin NULL; texts carry a mark, to part them from numbers."""
+    counts = rows.select(*parts, _bins(edges, texts)).groupBy(*parts, "feature", "place", "text").agg(F.count("*").alias("n"))
+    # One row a bin, stored, because the totals and every later use would read all rows again.
+    counts = materialize(counts.select(*parts, "feature", F.coalesce(
+        F.col("place").cast("string"), F.concat(F.lit("="), F.col("text"))).alias("bin"), "n"))
     totals = counts.groupBy(*parts, "feature").agg(F.sum("n").alias("orders"))
     return counts.join(totals, [*parts, "feature"]).withColumn("share", F.col("n") / F.col("orders")).drop("n")
 
 
 def fit_baseline(rows: DataFrame, numbers: tuple[str, ...], texts: tuple[str, ...], bins: int = 10) -> Baseline:
     """Bins from ``rows``: each edge is the smallest value with at least its part of the numbers at or below it."""
-    counts = long_values(rows, numbers, name="feature").groupBy("feature", "value").agg(F.count("*").alias("w"))
+    # Stored, because split points, sums and sizes would each count all values again.
+    counts = materialize(long_values(rows, numbers, name="feature").groupBy("feature", "value").agg(F.count("*").alias("w")))
     upto = cumulate(counts, ["feature"], "value", ["w"]).withColumn("upto", F.col("w_before") + F.col("w"))
     sizes = counts.groupBy("feature").agg(F.sum("w").alias("n"))
     found = upto.join(F.broadcast(sizes), "feature").groupBy("feature").agg(*[  # one row a column

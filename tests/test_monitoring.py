@@ -66,3 +66,17 @@ def test_requests_are_compared_with_the_features_of_their_orders(spark, small, s
     assert set(got) == set(spec.MODEL_FEATURES) and {r["compared"] for r in got.values()} == {len(known)}
     assert {c: r["mismatched"] for c, r in got.items() if r["mismatched"]} == {"quantity": 2, "category": 1}
     assert got["quantity"]["mean_difference"] == pytest.approx(6 / len(known)) and got["category"]["mean_difference"] is None
+
+
+def test_rows_are_read_once_for_bins_and_once_for_shares(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(i):
+        seen.add(1)
+        return float(i), float(i % 7)
+
+    rows = spark.createDataFrame(spark.sparkContext.parallelize(range(100), 2).map(count), "price double, rating double")
+    baseline = fit_baseline(rows, ("price", "rating"), ())
+    assert baseline.edges["price"] == [9.0, 19.0, 29.0, 39.0, 49.0, 59.0, 69.0, 79.0, 89.0]
+    assert [r["share"] for r in baseline.shares.where("feature = 'price'").collect()] == [0.1] * 10
+    assert seen.value == 200
