@@ -67,6 +67,12 @@ def test_reply_checks(spark):
                    6: ["key_factors_not_list"], 7: ["missing:caveat"], 8: ["unparseable"]}
 
 
+def test_a_reply_is_parsed_once(spark):
+    df = spark.createDataFrame([("{}", "MONITOR")], "reply string, sent_action string")
+    plan = df.select(nr.reply_errors("reply", "sent_action"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("json_object_keys(") <= 3
+
+
 def test_scorecard_round_trip(spark, small, scratch):
     card = common.frozen_card(spark, small)
     path = f"{scratch}/card"
