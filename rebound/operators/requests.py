@@ -35,12 +35,16 @@ def parse_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     """Add typed feature columns and ``errors`` (sorted failing fields, or ['body'])."""
     df = requests.withColumn("_object", strict_json_object(F.col(body)))
     df = df.withColumns({"_parsed": F.try_parse_json("_object"), "_raw": F.from_json("_object", _RAW_SCHEMA)})
-    checks = {}
-    typed = {}
+    # Each field's value and verdict is a column of its own, as both are used several times.
+    numbers = {}
     for c in NUMBER_FEATURES:
         text = F.col("_raw")[c]
         number_like = _kind(F.col("_parsed"), c).rlike("^(STRING|BIGINT|DECIMAL|DOUBLE|FLOAT)") & text.rlike(_NUMBER)
-        x = F.when(number_like, text.try_cast("double"))
+        numbers[f"_value_{c}"] = F.when(number_like, text.try_cast("double"))
+    df = df.withColumns(numbers)
+    checks = {}
+    for c in NUMBER_FEATURES:
+        x = F.col(f"_value_{c}")
         finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
         lo, hi = spec.REQUEST_BOUNDS[c]
         ok = finite & (x >= F.lit(float(lo)))
@@ -48,17 +52,18 @@ def parse_requests(requests: DataFrame, body: str = "body") -> DataFrame:
             ok = ok & (x <= F.lit(float(hi)))
         if c in spec.INTEGER_FEATURES:
             ok = ok & (x == F.floor(x))
-        checks[c] = F.coalesce(ok, F.lit(False))
-        typed[c] = F.when(checks[c], x.cast("int") if c in spec.INTEGER_FEATURES else x)
+        checks[f"_ok_{c}"] = F.coalesce(ok, F.lit(False))
     for c in TEXT_FEATURES:
         ok = (_kind(F.col("_parsed"), c) == "STRING") & F.col("_raw")[c].isNotNull()
-        checks[c] = F.coalesce(ok, F.lit(False))
-        typed[c] = F.when(checks[c], F.col("_raw")[c])
-    failing = F.array_compact(F.array(*[F.when(~checks[c], F.lit(c)) for c in sorted(checks)]))
+        checks[f"_ok_{c}"] = F.coalesce(ok, F.lit(False))
+    df = df.withColumns(checks)
+    failing = F.array_compact(F.array(*[F.when(~F.col(f"_ok_{c}"), F.lit(c)) for c in sorted(spec.MODEL_FEATURES)]))
     errors = F.when(F.col("_object").isNull(), F.array(F.lit("body"))).otherwise(failing)
     out = df.withColumn("errors", errors).withColumn("valid", F.size("errors") == 0)
+    typed = {c: F.col("_raw")[c] for c in TEXT_FEATURES} | {
+        c: F.col(f"_value_{c}").cast("int") if c in spec.INTEGER_FEATURES else F.col(f"_value_{c}") for c in NUMBER_FEATURES}
     out = out.withColumns({c: F.when(F.col("valid"), typed[c]) for c in spec.MODEL_FEATURES})
-    return out.drop("_object", "_parsed", "_raw")
+    return out.drop("_object", "_parsed", "_raw", *numbers, *checks)
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:

@@ -49,3 +49,9 @@ def test_request_rules(spark, small):
                     6: ["discount_pct"], 7: ["body"], 8: ["quantity"], 9: [], 10: [], 11: [], 12: ["body"], 13: ["body"], 14: ["quantity"]}
     assert out[1]["risk_level"] in ("HIGH", "MEDIUM", "LOW") and 0 < out[1]["return_probability"] < 1
     assert out[2]["return_probability"] is None
+
+
+def test_each_field_is_looked_up_once(spark):
+    df = spark.createDataFrame([(1, "{}")], "request_id long, body string")
+    plan = rq.parse_requests(df)._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("schemaofvariant") <= 2 * len(GOOD)
