@@ -286,9 +286,11 @@ def enrich_orders_with_dimensions(spark: SparkSession, root: str) -> DataFrame:
     A reseller account or a best-selling product can hold a large share of
     the orders, so keys above 1% of the rows are joined by broadcasting
     their few dimension rows; all other keys take an ordinary join that
-    adaptive execution plans from the measured sizes.
+    adaptive execution plans from the measured sizes.  Columns that follow from
+    others are computed after the joins, which would only move them around.
     """
-    clean = clean_table(spark, root)
+    derived = cleaning.derived_columns()
+    clean = clean_table(spark, root, [c for c in cleaning.CLEAN_COLUMNS if c not in derived])
     cust = tables.shoppers(spark, root).select(
         "customer_id", *[F.col(c).alias(f"dim_{c}") for c in
                          ("customer_age", "customer_previous_orders", "customer_previous_returns", "signup_date")],
@@ -297,10 +299,12 @@ def enrich_orders_with_dimensions(spark: SparkSession, root: str) -> DataFrame:
         "product_id", *[F.col(c).alias(f"dim_{c}") for c in
                         ("category", "product_price", "product_rating", "product_historical_return_rate")],
         F.lit(True).alias("_mp"))
-    clean = materialize(clean)
     out = skew_aware_left_join(skew_aware_left_join(clean, cust, "customer_id"), prod, "product_id")
-    return out.withColumns({"matched_customer": F.coalesce("_mc", F.lit(False)),
-                            "matched_product": F.coalesce("_mp", F.lit(False))}).drop("_mc", "_mp")
+    keys = ["product_id", "customer_id"]
+    return out.select(
+        *keys, *[derived[c].alias(c) if c in derived else c for c in cleaning.CLEAN_COLUMNS if c not in keys],
+        *[c for c in out.columns if c.startswith("dim_")],
+        F.coalesce("_mc", F.lit(False)).alias("matched_customer"), F.coalesce("_mp", F.lit(False)).alias("matched_product"))
 
 
 ENRICH_ORDERS_WITH_DIMENSIONS_SQL = f"""WITH {q.CLEAN_CTE.strip()}

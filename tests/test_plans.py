@@ -5,6 +5,7 @@ import re
 from rebound.operators import attribution as at
 from rebound.operators import requests as rq
 from rebound.plans import common, decisions, models, orders
+from rebound.session import materialize
 from rebound.sources import tables
 
 
@@ -36,3 +37,16 @@ def test_narrow_profile_reads_only_needed_columns(spark, small):
 def test_prediction_filters_reach_the_scan(spark, small):
     plan = _plan(models.classification_metrics(spark, small))
     assert "PushedFilters: [IsNotNull(predicted_probability), IsNotNull(returned)]" in plan
+
+
+def test_stored_rows_are_read_back_by_column(spark):
+    df = spark.createDataFrame([("a", None, [1.5]), (None, 2, [])], "Key string, n int, list array<double>")
+    stored = materialize(df)
+    assert stored.schema == df.schema and sorted(stored.collect(), key=str) == sorted(df.collect(), key=str)
+    assert stored.inputFiles()
+
+
+def test_joins_carry_no_columns_that_follow_from_others(spark, small):
+    plan = orders.enrich_orders_with_dimensions(spark, small)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    having = [i for i, line in enumerate(plan) if "price_bucket" in line and "Union" not in line]
+    assert having and all("Join" in plan[i + 1] for i in having)
