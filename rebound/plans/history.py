@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.history import point_in_time_history
-from ..session import new_run_dir
+from ..session import materialize, new_run_dir
 from . import order_sql as q
 from .common import clean_table
 
@@ -16,7 +16,7 @@ def build_point_in_time_history(spark: SparkSession, root: str, settle_hours: in
     Histories as sent with an order may hold returns that came later; a model trained on them looks better than it is.
     """
     out = f"{new_run_dir(spark, 'order-history')}/history"
-    orders = clean_table(spark, root, columns=["order_id", "order_date", "customer_id", "product_id", "returned"])
+    orders = materialize(clean_table(spark, root, columns=["order_id", "order_date", "customer_id", "product_id", "returned"]))
     point_in_time_history(orders, settle_hours).write.parquet(out)
     return spark.read.parquet(out)
 

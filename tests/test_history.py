@@ -46,6 +46,18 @@ def test_later_orders_change_nothing(spark):
     assert part and all(full[k] == row for k, row in part.items())
 
 
+def test_product_history_does_not_repeat_the_customer_join(spark):
+    table = spark.createDataFrame([(*o, 1, "") for o in _orders(5, 1)], SCHEMA)
+    assert point_in_time_history(table)._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") == 4
+
+
+def test_orders_without_an_id_count_for_nobody(spark):
+    # Made up: the order without a customer is no part of its product's history.
+    rows = [("O1", START, None, "P1", 1), ("O2", START, "C1", "P1", 0), ("O3", START + dt.timedelta(hours=9), "C1", "P1", 0)]
+    got = point_in_time_history(spark.createDataFrame([(*o, 1, "") for o in rows], SCHEMA), 1).collect()
+    assert {r["order_id"]: r["product_settled_orders"] for r in got} == {"O2": 0, "O3": 1}
+
+
 def test_history_of_no_orders_is_empty(spark):
     assert point_in_time_history(spark.createDataFrame([], SCHEMA)).count() == 0
     with pytest.raises(ValueError):
